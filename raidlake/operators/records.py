@@ -22,12 +22,16 @@ from raidlake.schemas import PARSE_COLUMNS, PARSE_DATA_COLUMNS, ZONE_CODES
 from raidlake.sources import tables
 
 FIGHT_KEYS = ["unique_id", "boss_encounter", "parse_ts"]
-LEADERBOARD_ORDER = [
-    F.col("dps").desc(),
-    F.col("parse_ts").asc_nulls_last(),
-    F.col("character_id").asc_nulls_last(),
-    F.col("unique_id").asc_nulls_last(),
-]
+
+
+def leaderboard_order():
+    """dps descending, then fight time, character and report ascending, NULLs last."""
+    return [
+        F.col("dps").desc(),
+        F.col("parse_ts").asc_nulls_last(),
+        F.col("character_id").asc_nulls_last(),
+        F.col("unique_id").asc_nulls_last(),
+    ]
 
 
 def distinct_records(parses: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def top_per_group(df: DataFrame, group: str, order, k: int) -> DataFrame:
 
 
 def boss_leaderboard_df(parses: DataFrame, k: int = 10) -> DataFrame:
-    best = top_per_group(ranked_dps_records(distinct_records(parses)), "boss_encounter", LEADERBOARD_ORDER, k)
+    best = top_per_group(ranked_dps_records(distinct_records(parses)), "boss_encounter", leaderboard_order(), k)
     return best.select(
         "boss_encounter", F.col("rank").cast("int"), "character_id", "dps", "unique_id", "parse_ts"
     )
