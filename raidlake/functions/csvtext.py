@@ -26,10 +26,13 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
-def is_well_formed(line: Column) -> Column:
-    """True when the fields cover the whole line (no text after a closing quote)."""
-    pieces = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 0)
-    return F.length(F.array_join(pieces, "")) == F.length(line) + 1
+def is_well_formed(fields: Column, line: Column) -> Column:
+    """True when the fields cover the whole line (no text after a closing quote).
+
+    Each match is a comma followed by one field, so the fields rejoined with commas
+    give back the line exactly when nothing was skipped between matches.
+    """
+    return F.array_join(fields, ",") == line
 
 
 def field_value(fields: Column, index: int) -> Column:

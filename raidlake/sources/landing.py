@@ -68,13 +68,30 @@ def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _parse_line_reason(fields: Column, line: Column, values: dict[str, Column]) -> Column:
+def split_lines(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Split every line once into ``_fields``, then project each named field as text.
+
+    The split runs in its own projection so that the regular expression is evaluated
+    once per line, not once per field reference.
+    """
+    split = lines.select(
+        "*", csvtext.raw_fields(F.col("line")).alias("_fields")
+    ).select(
+        "*",
+        F.size("_fields").alias("_count"),
+        csvtext.is_well_formed(F.col("_fields"), F.col("line")).alias("_well_formed"),
+        *[csvtext.field_value(F.col("_fields"), i).alias(f"_v_{c}") for i, c in enumerate(names)],
+    )
+    return split.drop("_fields")
+
+
+def _parse_line_reason(count: Column, well_formed: Column, values: dict[str, Column]) -> Column:
     too_long = F.lit(False)
     for name, limit in PARSE_TEXT_LIMITS.items():
         too_long = too_long | F.coalesce(F.char_length(values[name]) > limit, F.lit(False))
     parse, ts, dps = values["parse"], values["parse_ts"], values["dps"]
     return (
-        F.when((F.size(fields) != len(PARSE_DATA_COLUMNS)) | ~csvtext.is_well_formed(line), "field_count")
+        F.when((count != len(PARSE_DATA_COLUMNS)) | ~well_formed, "field_count")
         .when(parse.isNotNull() & ~csvtext.is_integer_text(parse), "parse")
         .when(ts.isNotNull() & ~csvtext.is_timestamp_text(ts), "parse_ts")
         .when(dps.isNotNull() & ~csvtext.fits_decimal(dps, 8, 3), "dps")
@@ -84,10 +101,9 @@ def _parse_line_reason(fields: Column, line: Column, values: dict[str, Column])
 
 def parse_export_rows(lines: DataFrame) -> DataFrame:
     """Every data line of the parse exports, typed, with ``reason`` NULL when valid."""
-    data = data_lines(lines, PARSE_PREFIX)
-    fields = csvtext.raw_fields(F.col("line"))
-    values = {c: csvtext.field_value(fields, i) for i, c in enumerate(PARSE_DATA_COLUMNS)}
-    reason = _parse_line_reason(fields, F.col("line"), values)
+    data = split_lines(data_lines(lines, PARSE_PREFIX), PARSE_DATA_COLUMNS)
+    values = {c: F.col(f"_v_{c}") for c in PARSE_DATA_COLUMNS}
+    reason = _parse_line_reason(F.col("_count"), F.col("_well_formed"), values)
     typed = {
         "parse": values["parse"].try_cast("int"),
         "parse_ts": values["parse_ts"].try_cast("timestamp_ntz"),
@@ -102,17 +118,16 @@ def parse_export_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def roster_line_is_bad(fields: Column, line: Column, status: Column) -> Column:
-    wrong_count = (F.size(fields) != len(ROSTER_CSV_COLUMNS)) | ~csvtext.is_well_formed(line)
+def roster_line_is_bad(count: Column, well_formed: Column, status: Column) -> Column:
+    wrong_count = (count != len(ROSTER_CSV_COLUMNS)) | ~well_formed
     bad_status = F.coalesce(status != "", F.lit(False)) & ~status.rlike(csvtext.INTEGER_PATTERN)
     return wrong_count | F.coalesce(bad_status, F.lit(False))
 
 
 def roster_review_rows(lines: DataFrame) -> DataFrame:
     """Party-review data lines bound by position, typed leniently, with their landing day."""
-    data = data_lines(lines, ROSTER_PREFIX)
-    fields = csvtext.raw_fields(F.col("line"))
-    values = {c: csvtext.field_value(fields, i) for i, c in enumerate(ROSTER_CSV_COLUMNS)}
+    data = split_lines(data_lines(lines, ROSTER_PREFIX), ROSTER_CSV_COLUMNS)
+    values = {c: F.col(f"_v_{c}") for c in ROSTER_CSV_COLUMNS}
     status = values["encounter_status"]
     values["encounter_status"] = F.when(status.rlike(csvtext.INTEGER_PATTERN), status.try_cast("int"))
     day = csvtext.path_part(F.col("file_name"), 2).try_cast("date")
@@ -129,12 +144,13 @@ def file_check(lines: DataFrame) -> DataFrame:
     kind = csvtext.path_part(F.col("file_name"), 1)
     header = F.create_map(*[F.lit(x) for kv in LANDING_KINDS.items() for x in kv])[kind]
     is_data = (F.col("line_no") != 1) & (F.col("line") != "")
-    fields = csvtext.raw_fields(F.col("line"))
-    parse_values = {c: csvtext.field_value(fields, i) for i, c in enumerate(PARSE_DATA_COLUMNS)}
-    parse_bad = _parse_line_reason(fields, F.col("line"), parse_values).isNotNull()
-    roster_bad = roster_line_is_bad(fields, F.col("line"), csvtext.field_value(fields, 1))
+    split = split_lines(lines, PARSE_DATA_COLUMNS)
+    parse_values = {c: F.col(f"_v_{c}") for c in PARSE_DATA_COLUMNS}
+    parse_bad = _parse_line_reason(F.col("_count"), F.col("_well_formed"), parse_values).isNotNull()
+    # Roster lines bind the same positions; encounter_status is their second field.
+    roster_bad = roster_line_is_bad(F.col("_count"), F.col("_well_formed"), F.col("_v_boss_encounter"))
     bad = F.when(kind == "parse_export", parse_bad).when(kind == "party_review", roster_bad).otherwise(False)
-    per_file = lines.groupBy("file_name").agg(
+    per_file = split.groupBy("file_name").agg(
         F.max(F.when(F.col("line_no") == 1, F.coalesce(F.col("line") == header, F.lit(False)))).alias("_header"),
         F.sum(is_data.cast("long")).alias("data_lines"),
         F.sum((is_data & bad).cast("long")).alias("bad_lines"),
@@ -165,8 +181,11 @@ def load_parse_files(spark: SparkSession, lines: DataFrame, table: str, location
     """
     create_parse_table(spark, table, location)
     rows = parse_export_rows(lines)
-    rejected = rows.where(F.col("reason").isNotNull()).select("file_name").distinct()
-    accepted = rows.join(rejected, "file_name", "left_anti")
+    # The verdict is an aggregate over the typed rows: a filter on ``reason`` would be
+    # pushed below the projection and re-evaluate the field split per reference.
+    verdicts = rows.groupBy("file_name").agg(F.max(F.col("reason").isNotNull()).alias("_rejected"))
+    good_files = verdicts.where(~F.col("_rejected")).select("file_name")
+    accepted = rows.join(good_files, "file_name", "left_semi")
     accepted.select("file_name", *PARSE_DATA_COLUMNS).write.insertInto(table)
     return spark.table(table)
 
