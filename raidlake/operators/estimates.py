@@ -4,8 +4,9 @@ All three use mergeable sketches that Spark aggregates partially inside every ma
 task and merges after the shuffle, so memory per task does not grow with the data
 and a hot key costs no more than any other:
 
-- distinct characters: HyperLogLog++ (``approx_count_distinct``), relative standard
-  error 1%;
+- distinct characters: a DataSketches HyperLogLog sketch (``hll_sketch_agg``) with
+  2^14 registers, relative standard error about 0.8%; small groups are counted in the
+  sketch's exact list mode;
 - dps quantiles: Greenwald-Khanna summaries (``percentile_approx``) with accuracy
   10,000, so the returned value is an actual dps whose rank is within n/10,000 of
   the exact rank;
@@ -20,15 +21,18 @@ from pyspark.sql import functions as F
 
 from raidlake.sources import tables
 
-DISTINCT_RSD = 0.01
+DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 TOP_K_TRACKED = 10_000
 
 
-def approx_distinct_characters_df(parses: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_characters_df(parses: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     rows = parses.where(F.col("character_id").isNotNull())
-    return rows.groupBy("insert_date", "zone").agg(
-        F.approx_count_distinct("character_id", rsd=rsd).cast("double").alias("characters_est")
+    sketches = rows.groupBy("insert_date", "zone").agg(
+        F.hll_sketch_agg("character_id", lg_k).alias("_sketch")
+    )
+    return sketches.select(
+        "insert_date", "zone", F.hll_sketch_estimate("_sketch").cast("double").alias("characters_est")
     )
 
 
