@@ -16,9 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raidlake.session import checkpoint_root
+
 SLICE = "_slice"
 
 
+def _sliced(df: DataFrame, columns: Sequence[str], num_slices: int | None) -> DataFrame:
+    """Range-partition on ``columns`` and record each row's slice, written once.
+
+    The slice assignment is read by two branches of the plan (work inside the slice,
+    and the per-slice totals). Range bounds come from sampling, so two separate runs
+    of the exchange could cut the data differently; checkpointing the assignment to
+    the shared checkpoint folder makes both branches see the same slices, survives
+    lost executors and cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(_slices(df, num_slices), *columns).withColumn(SLICE, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def _slices(df: DataFrame, num_slices: int | None) -> int:
     if num_slices:
         return num_slices
@@ -36,9 +52,7 @@ def value_ranks(
     """
     groups = list(groups)
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = hist.repartitionByRange(_slices(df, num_slices), *groups, value).withColumn(
-        SLICE, F.spark_partition_id()
-    )
+    ranged = _sliced(hist, [*groups, value], num_slices)
     before = Window.partitionBy(*groups, SLICE).orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -109,9 +123,7 @@ def sessions(
     Returns one row per session: key, session_start, session_end and events.
     """
     points = df.select(key, ts).where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
-    ranged = points.repartitionByRange(_slices(df, num_slices), key, ts).withColumn(
-        SLICE, F.spark_partition_id()
-    )
+    ranged = _sliced(points, [key, ts], num_slices)
     in_slice = Window.partitionBy(key, SLICE).orderBy(ts)
     local = ranged.withColumn("_prev", F.lag(ts).over(in_slice))
     bounds = ranged.groupBy(key, SLICE).agg(F.max(ts).alias("_last"))
