@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join
-# splitting, broadcast only when the measured side is small), UTC session time, and
-# timestamps without zone as the default timestamp type.
+# splitting, broadcast only when the measured side is small), UTC session time,
+# timestamps without zone as the default timestamp type, and streaming state kept in
+# RocksDB (on local disk, checkpointed as changelogs) rather than in executor memory,
+# since deduplication state grows with the number of distinct records.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,6 +22,10 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
