@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raidlake.functions.ordered import exact_quantiles, value_ranks
-from raidlake.schemas import PARSE_COLUMNS, PARSE_DATA_COLUMNS, ZONE_CODES
+from raidlake.schemas import PARSE_COLUMNS, PARSE_DATA_COLUMNS, PARSE_TEXT_LIMITS, ZONE_CODES
 from raidlake.sources import tables
 
 FIGHT_KEYS = ["unique_id", "boss_encounter", "parse_ts"]
@@ -168,8 +168,6 @@ def declared_limit_violations_df(parses: DataFrame, limits: dict[str, int] | Non
     All columns are checked in one scan: each row becomes an array of (column, value,
     length) entries, exploded and filtered.
     """
-    from raidlake.schemas import PARSE_TEXT_LIMITS
-
     limits = limits or PARSE_TEXT_LIMITS
     entries = F.array(
         *[
