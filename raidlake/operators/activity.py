@@ -195,6 +195,20 @@ def class_dps_by_boss_df(parses: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def late_staging_by_boss_df(parses: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per boss and staging week: rows with a fight time, rows staged late, late share.
+
+    A row is late when its staging day is more than ``late_days`` days after the
+    calendar date of its fight. The week is the Monday starting the staging week.
+    """
+    rows = parses.where(_not_null("boss_encounter", "parse_ts"))
+    late = (F.datediff("insert_date", day_of("parse_ts")) > late_days).cast("long")
+    weekly = rows.groupBy(
+        "boss_encounter", F.to_date(F.date_trunc("week", "insert_date")).alias("week")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.sum(late).alias("late_rows"))
+    return weekly.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 
@@ -250,6 +264,10 @@ def first_clear_per_character(spark: SparkSession, folder: str) -> DataFrame:
     return first_clear_per_character_df(tables.parse_log(spark, folder), tables.party_roster(spark, folder))
 
 
+def late_staging_by_boss(spark: SparkSession, folder: str) -> DataFrame:
+    return late_staging_by_boss_df(tables.parse_log(spark, folder))
+
+
 def class_dps_by_boss(spark: SparkSession, folder: str) -> DataFrame:
     return class_dps_by_boss_df(tables.parse_log(spark, folder), tables.party_roster(spark, folder))
 
@@ -371,3 +389,10 @@ FROM parse_log p JOIN c ON c.report_id = p.unique_id AND c.character_id = p.char
   AND c.insert_date = p.insert_date
 WHERE p.dps IS NOT NULL AND p.boss_encounter IS NOT NULL GROUP BY 1, 2
 """
+
+LATE_STAGING_BY_BOSS_SQL = """
+SELECT boss_encounter, CAST(date_trunc('week', insert_date) AS DATE) AS week, count(*) AS rows,
+       count(*) FILTER (WHERE insert_date - CAST(parse_ts AS DATE) > 2) AS late_rows,
+       count(*) FILTER (WHERE insert_date - CAST(parse_ts AS DATE) > 2) / count(*) AS late_share
+FROM parse_log WHERE boss_encounter IS NOT NULL AND parse_ts IS NOT NULL GROUP BY 1, 2
+"""
