@@ -59,7 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        # The context's folder is a per-application subfolder of the configured one.
+        root = jdir.get().rsplit("/", 1)[0] if jdir.isDefined() else None
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -67,7 +68,12 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
             )
         root = tempfile.mkdtemp(prefix="raidlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some sessions refuse runtime changes of core settings; the context
+            # checkpoint folder set below is then the record of this choice.
+            pass
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

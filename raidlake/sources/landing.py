@@ -180,13 +180,19 @@ def load_parse_files(spark: SparkSession, lines: DataFrame, table: str, location
     job fails, nothing.
     """
     create_parse_table(spark, table, location)
-    rows = parse_export_rows(lines)
-    # The verdict is an aggregate over the typed rows: a filter on ``reason`` would be
-    # pushed below the projection and re-evaluate the field split per reference.
-    verdicts = rows.groupBy("file_name").agg(F.max(F.col("reason").isNotNull()).alias("_rejected"))
-    good_files = verdicts.where(~F.col("_rejected")).select("file_name")
-    accepted = rows.join(good_files, "file_name", "left_semi")
-    accepted.select("file_name", *PARSE_DATA_COLUMNS).write.insertInto(table)
+    # The typed lines feed both the per-file verdict and the accepted rows; they are
+    # persisted so the field split runs once (a lost block is recomputed from the
+    # same lines with the same result).
+    rows = parse_export_rows(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The verdict is an aggregate over the typed rows: a filter on ``reason``
+        # would be pushed below the projection and re-evaluate the split per reference.
+        verdicts = rows.groupBy("file_name").agg(F.max(F.col("reason").isNotNull()).alias("_rejected"))
+        good_files = verdicts.where(~F.col("_rejected")).select("file_name")
+        accepted = rows.join(good_files, "file_name", "left_semi")
+        accepted.select("file_name", *PARSE_DATA_COLUMNS).write.insertInto(table)
+    finally:
+        rows.unpersist()
     return spark.table(table)
 
 
