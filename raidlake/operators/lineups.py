@@ -147,6 +147,12 @@ def unpivot_spots(spark: SparkSession, folder: str, ds=DEFAULT_RUN_DATE) -> Data
     return unpivot_spots_df(classify_parties_df(tables.party_roster(spark, folder), ds))
 
 
+def day_spot_cells(spark: SparkSession, folder: str, ds=DEFAULT_RUN_DATE) -> DataFrame:
+    """Day ``ds``'s complete, cleared roster pivoted per report fetch (before the latest pick)."""
+    kept = filter_cleared(drop_incomplete(tables.on_day(tables.party_roster(spark, folder), ds)))
+    return pivot_spots(kept, ["report_id", "query_date"])
+
+
 # ------------------------------------------------------------- reference SQL (DuckDB)
 
 # Line-ups of one day, written as plain SQL over the roster; {ds} is the run date.
@@ -228,3 +234,14 @@ UNPIVOT_SPOTS_SQL = (
     + ") WHERE class_id IS NOT NULL"
 )
 UNPIVOT_SPOTS_SQL = "WITH p AS (" + PARTIES_SQL + ") " + UNPIVOT_SPOTS_SQL
+
+DAY_SPOT_CELLS_SQL = """
+SELECT report_id, query_date,
+""" + ",\n".join(f"  min(CASE WHEN party_spot = '{k}' THEN class_id END) AS spot_{k}" for k in range(1, 9)) + """
+FROM party_roster
+WHERE insert_date = DATE '{ds}'
+  AND report_id IS NOT NULL AND encounter_status IS NOT NULL AND character_id IS NOT NULL
+  AND class_id IS NOT NULL AND class_role IS NOT NULL AND party_spot IS NOT NULL
+  AND query_date IS NOT NULL AND encounter_status = 1
+GROUP BY report_id, query_date
+"""
