@@ -166,9 +166,12 @@ def first_clear_per_character_df(parses: DataFrame, roster: DataFrame) -> DataFr
     members = roster.where(_not_null("report_id", "character_id")).select(
         "report_id", "character_id"
     ).distinct()
+    # Members of cleared reports come from the (smaller) roster side, so the parse
+    # rows are shuffled for one semi-join on (report, character) only.
+    cleared_members = members.join(cleared, "report_id", "left_semi")
     rows = parses.where(_not_null("character_id", "boss_encounter", "parse_ts", "unique_id"))
     rows = rows.withColumnRenamed("unique_id", "report_id")
-    rows = rows.join(cleared, "report_id", "left_semi").join(members, ["report_id", "character_id"], "left_semi")
+    rows = rows.join(cleared_members, ["report_id", "character_id"], "left_semi")
     first = rows.groupBy("character_id", "boss_encounter").agg(
         F.min(F.struct("parse_ts", "report_id")).alias("_first")
     )
