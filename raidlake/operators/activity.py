@@ -189,12 +189,19 @@ def class_dps_by_boss_df(parses: DataFrame, roster: DataFrame) -> DataFrame:
         .groupBy("report_id", "character_id", "insert_date")
         .agg(F.min("class_id").alias("class_id"))
     )
-    rows = parses.where(_not_null("dps", "boss_encounter", "unique_id", "character_id")).select(
-        F.col("unique_id").alias("report_id"), "character_id", "insert_date", "boss_encounter", "dps"
+    # Exact per-key sums and counts before the join: the join sees one row per
+    # (report, character, day, boss) instead of every parse row.
+    keyed = (
+        parses.where(_not_null("dps", "boss_encounter", "unique_id", "character_id"))
+        .groupBy(F.col("unique_id").alias("report_id"), "character_id", "insert_date", "boss_encounter")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("dps").alias("_dps"))
     )
-    joined = rows.join(classes, ["report_id", "character_id", "insert_date"])
-    return joined.groupBy("boss_encounter", "class_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.col("dps").cast("double")).alias("avg_dps")
+    joined = keyed.join(classes, ["report_id", "character_id", "insert_date"])
+    per_class = joined.groupBy("boss_encounter", "class_id").agg(
+        F.sum("_n").alias("rows"), F.sum("_dps").alias("_dps")
+    )
+    return per_class.select(
+        "boss_encounter", "class_id", "rows", (F.col("_dps").cast("double") / F.col("rows")).alias("avg_dps")
     )
 
 
