@@ -282,7 +282,7 @@ def class_dps_by_boss(spark: SparkSession, folder: str) -> DataFrame:
     return class_dps_by_boss_df(tables.parse_log(spark, folder), tables.party_roster(spark, folder))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results as plain SQL (DuckDB dialect)
 
 CHARACTER_BEST_SQL = (
     "SELECT character_id, boss_encounter, max(dps) AS best_dps, max(parse) AS best_parse, "

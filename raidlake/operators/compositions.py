@@ -122,7 +122,7 @@ def class_pair_counts(spark: SparkSession, folder: str, ds=DEFAULT_RUN_DATE) ->
     return class_pair_counts_df(classify_parties_df(tables.party_roster(spark, folder), ds))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results as plain SQL (DuckDB dialect)
 
 _ALL8 = " AND ".join(f"spot_{k} IS NOT NULL" for k in range(1, 9))
 _SORTED8 = "array_to_string(list_sort([" + ", ".join(f"spot_{k}" for k in range(1, 9)) + "]), ',')"

@@ -74,7 +74,7 @@ def character_class_history(spark: SparkSession, folder: str) -> DataFrame:
     return character_class_history_df(tables.party_roster(spark, folder))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results as plain SQL (DuckDB dialect)
 
 ASOF_ROSTER_CLASS_SQL = """
 WITH r AS (SELECT report_id, character_id, insert_date, min(class_id) AS class_id FROM party_roster

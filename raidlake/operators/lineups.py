@@ -71,7 +71,7 @@ def classify_parties_df(roster: DataFrame, ds) -> DataFrame:
 
 
 def classify_by_role_df(roster: DataFrame, ds) -> DataFrame:
-    """The job as originally grouped: one sparse row per report, role and fetch date."""
+    """Role-grain classification: one sparse row per report, role and fetch date."""
     kept = filter_cleared(drop_incomplete(tables.on_day(roster, ds)))
     cells = pivot_spots(kept, ["report_id", "class_role", "query_date"])
     return cells.select("report_id", pair_status().alias("party_status"), *SPOT_COLUMNS)
@@ -153,7 +153,7 @@ def day_spot_cells(spark: SparkSession, folder: str, ds=DEFAULT_RUN_DATE) -> Dat
     return pivot_spots(kept, ["report_id", "query_date"])
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results as plain SQL (DuckDB dialect)
 
 # Line-ups of one day, written as plain SQL over the roster; {ds} is the run date.
 PARTIES_SQL = """

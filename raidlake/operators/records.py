@@ -241,7 +241,7 @@ def declared_limit_violations(spark: SparkSession, folder: str) -> DataFrame:
     return declared_limit_violations_df(tables.parse_log(spark, folder))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results as plain SQL (DuckDB dialect)
 
 _RECORDS = (
     "(SELECT DISTINCT zone, boss_encounter, character_id, parse, parse_ts, dps, unique_id, server "

@@ -265,7 +265,7 @@ def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return file_check(tables.landing_lines(spark, folder))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------ the same results as plain SQL (DuckDB dialect)
 
 _PAT = csvtext.FIELD_PATTERN
 
