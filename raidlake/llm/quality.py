@@ -99,10 +99,12 @@ def fit(rows: np.ndarray, features: np.ndarray, bad: np.ndarray, rounds: int = 1
     """Weights of a logistic regression with few non-zero weights; the last is the intercept.
 
     Proximal gradient steps with a step size per weight. Both classes weigh the same, so
-    the result is a log-likelihood ratio. Without rows of both classes all weights are 0.
+    the result is a log-likelihood ratio. Without rows of both classes it speaks for good
+    in every case.
     """
     weights, sums = np.zeros(N_FEATURES + 1), np.full(N_FEATURES + 1, 1e-8)
     if not 0 < bad.sum() < len(bad):
+        weights[-1] = -10
         return weights
     used = telling(rows, features, bad)
     rows, features = rows[used], features[used]
@@ -122,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[str,
     """Weights per target from at most ``sample`` labelled documents, chosen by hash.
 
     ``labels`` has doc_id, quality (0: junk) and toxic (1: toxic). Rows with a null
-    are not used; without usable labels all evidence is 0.
+    are not used; without usable labels every document counts as good.
     """
     chosen = labels.select("doc_id", "quality", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
@@ -184,7 +186,7 @@ def site_rates(scored: DataFrame, levels: tuple[str, ...] = LEVELS, strength: fl
     """Rates of junk and toxic documents for each finest group of ``levels``.
 
     A document counts by its probability at even odds. The corpus rate starts from one
-    bad and one good document; each level adds its own sums to ``strength`` documents of
+    bad and nine good documents; each level adds its own sums to ``strength`` documents of
     the rate above. Nulls form a group of their own.
     """
     keys = [F.col(f"`{level}`") for level in levels]
@@ -192,7 +194,7 @@ def site_rates(scored: DataFrame, levels: tuple[str, ...] = LEVELS, strength: fl
         F.count("*").alias("n"), *[F.sum(1 / (1 + F.exp(-F.col(f"{t}_evidence")))).alias(f"{t}_sum") for t in TARGETS]
     )
     total = sums.agg(F.sum("n").alias("n"), *[F.sum(f"{t}_sum").alias(f"{t}_sum") for t in TARGETS]).first()
-    rates = {t: F.lit(((total[f"{t}_sum"] or 0.0) + 1) / ((total["n"] or 0) + 2)) for t in TARGETS}
+    rates = {t: F.lit(((total[f"{t}_sum"] or 0.0) + 1) / ((total["n"] or 0) + 10)) for t in TARGETS}
     for depth in range(1, len(levels) + 1):
         group = {name: f"level {name}" for name in levels[:depth]}
         level = sums.groupBy(*[F.col(f"`{name}`").alias(to) for name, to in group.items()]).agg(

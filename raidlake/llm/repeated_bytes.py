@@ -20,7 +20,7 @@ from raidlake.llm.corpus import table
 from raidlake.llm.fingerprints import by_bucket, contains, in_blocks, join_runs, mix, numbers
 
 LENGTH = 50
-SEED = 20
+SEED = 24
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 1 << 17  # hashed at once; small enough for the processor's cache
 STRETCH = 40  # windows compared as a whole at most; their first and last overlap
