@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so a long quoted field needs no recursion. A quote that never closes makes
+# the second branch match, which ``is_well_formed`` tells apart.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*)'
+QUOTED_PATTERN = r'^"(?:[^"]|"")*+"$'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -27,12 +30,13 @@ def raw_fields(line: Column) -> Column:
 
 
 def is_well_formed(fields: Column, line: Column) -> Column:
-    """True when the fields cover the whole line (no text after a closing quote).
+    """True when every opening quote closes and the fields cover the whole line.
 
     Each match is a comma followed by one field, so the fields rejoined with commas
     give back the line exactly when nothing was skipped between matches.
     """
-    return F.array_join(fields, ",") == line
+    closed = F.forall(fields, lambda field: ~field.startswith('"') | field.rlike(QUOTED_PATTERN))
+    return (F.array_join(fields, ",") == line) & closed
 
 
 def field_value(fields: Column, index: int) -> Column:

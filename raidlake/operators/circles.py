@@ -2,13 +2,7 @@
 
 The graph is kept bipartite (characters and reports) instead of expanding every
 report into all pairs of its characters, so the edge count equals the number of
-(report, character) memberships. Each round every report takes the smallest label
-of its members, every character the smallest label of its reports, and then a
-pointer jump replaces each label with the label of that label's own character,
-which halves long chains and bounds the rounds by about the logarithm of the
-component diameter. All steps are joins and ``min`` aggregates (combined per task
-before the shuffle). The label table is checkpointed to the shared checkpoint folder
-every round, so lineage stays short and a lost executor only costs that round.
+(report, character) memberships.
 """
 
 from __future__ import annotations
@@ -16,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidlake.session import checkpoint_root
+from raidlake.functions.components import connected_components
 from raidlake.sources import tables
 
-MAX_ROUNDS = 200
-
 
 def memberships(roster: DataFrame) -> DataFrame:
     return (
@@ -30,32 +22,19 @@ def memberships(roster: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every character with the smallest character id of its component."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("character_id").distinct().withColumn("label", F.col("character_id")).checkpoint()
-    for _ in range(max_rounds):
-        report_min = edges.join(labels, "character_id").groupBy("report_id").agg(F.min("label").alias("label"))
-        spread = edges.join(report_min, "report_id").groupBy("character_id").agg(F.min("label").alias("spread"))
-        step = labels.join(spread, "character_id").select(
-            "character_id", F.least("label", "spread").alias("label")
-        )
-        hop = step.select(F.col("character_id").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select(
-            "character_id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "character_id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("character_id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def character_components(edges: DataFrame) -> DataFrame:
+    """Label every character of (report_id, character_id) rows with the smallest of its component."""
+    # Characters sort before reports, so the smallest node of a component is a character.
+    character, report = (F.concat(F.lit(sign), F.col(name)) for sign, name in (("c", "character_id"), ("r", "report_id")))
+    found = connected_components(edges.select(character.alias("a"), report.alias("b")))
+    text = lambda name: F.substring(name, F.lit(2), F.length(name))
+    return found.where(F.col("node").startswith("c")).select(
+        text("node").alias("character_id"), text("component").alias("component")
+    )
 
 
 def guild_components_df(roster: DataFrame) -> DataFrame:
-    return connected_components(memberships(roster))
+    return character_components(memberships(roster))
 
 
 def guild_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ TOP_K_TRACKED = 10_000
 def approx_distinct_characters_df(parses: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     rows = parses.where(F.col("character_id").isNotNull())
     sketches = rows.groupBy("insert_date", "zone").agg(
-        F.hll_sketch_agg("character_id", lg_k).alias("_sketch")
+        # The sketch skips empty strings, hence the prefix.
+        F.hll_sketch_agg(F.concat(F.lit("."), "character_id"), lg_k).alias("_sketch")
     )
     return sketches.select(
         "insert_date", "zone", F.hll_sketch_estimate("_sketch").cast("double").alias("characters_est")

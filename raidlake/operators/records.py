@@ -102,9 +102,9 @@ def dps_share_in_fight_df(parses: DataFrame) -> DataFrame:
     Fight totals are aggregated (partially, per map task) and joined back rather than
     computed with a window, so a fight with very many records is not one task.
     """
-    fights = fight_records(distinct_records(parses))
+    fights = fight_records(distinct_records(parses)).where(F.col("dps").isNotNull())
     totals = fights.groupBy(*FIGHT_KEYS).agg(F.sum("dps").alias("_fight_dps"))
-    shared = fights.where(F.col("dps").isNotNull()).join(totals, FIGHT_KEYS)
+    shared = fights.join(totals, FIGHT_KEYS)
     share = F.when(
         F.col("_fight_dps") != 0, F.col("dps").cast("double") / F.col("_fight_dps").cast("double")
     )
@@ -153,13 +153,16 @@ def server_zone_matrix_df(parses: DataFrame, zones=ZONE_CODES) -> DataFrame:
 
 
 def zone_server_rollup_df(parses: DataFrame) -> DataFrame:
-    rolled = parses.rollup("zone", "server").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("dps").alias("total_dps"), F.grouping_id().alias("_gid")
-    )
-    level = (
-        F.when(F.col("_gid") == 0, "zone_server").when(F.col("_gid") == 1, "zone").otherwise("all")
+    """Rows and dps per zone and server, per zone, and overall (one row, also without input)."""
+    pairs = parses.groupBy("zone", "server").agg(F.count(F.lit(1)).alias("rows"), F.sum("dps").alias("total_dps"))
+    kind = pairs.schema["total_dps"].dataType
+    rows, dps = F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.sum("total_dps").cast(kind).alias("total_dps")
+    nothing = F.lit(None).cast("string")
+    return (
+        pairs.select(F.lit("zone_server").alias("level"), "zone", "server", "rows", "total_dps")
+        .union(pairs.groupBy("zone").agg(rows, dps).select(F.lit("zone"), "zone", nothing, "rows", "total_dps"))
+        .union(pairs.agg(rows, dps).select(F.lit("all"), nothing, nothing, "rows", "total_dps"))
     )
-    return rolled.select(level.alias("level"), "zone", "server", "rows", "total_dps")
 
 
 def declared_limit_violations_df(parses: DataFrame, limits: dict[str, int] | None = None) -> DataFrame:

@@ -32,17 +32,18 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "raidlake",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    On a cluster, size ``shuffle_partitions`` so that one partition holds roughly
+    Without ``shuffle_partitions``, Spark's own setting holds. Size it so that one partition holds roughly
     128-256 MB of shuffled data; adaptive execution coalesces small ones at runtime.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(SESSION_DEFAULTS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -220,6 +220,7 @@ def land_roster_reviews(lines: DataFrame, raw_root: str) -> None:
     """
     (
         roster_review_rows(lines)
+        .hint("rebalance", F.col("insert_date"))  # few files per day
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("insert_date")
@@ -256,9 +257,10 @@ def quarantine_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def scan_roster_csv(spark: SparkSession, folder: str) -> DataFrame:
     raw_root = f"{work_folder(spark, 'lake')}/raw/roster"
     land_roster_reviews(tables.landing_lines(spark, folder), raw_root)
-    return spark.read.parquet(raw_root).select(
-        "file_name", "line_no", *ROSTER_CSV_COLUMNS, F.col("insert_date").cast("date")
-    )
+    # The schema is declared, since there is no file to take it from if no review has landed.
+    values = ", ".join(f"{c} {'int' if c == 'encounter_status' else 'string'}" for c in ROSTER_CSV_COLUMNS)
+    landed = spark.read.schema(f"file_name string, line_no bigint, {values}, insert_date date").parquet(raw_root)
+    return landed.select("file_name", "line_no", *ROSTER_CSV_COLUMNS, "insert_date")
 
 
 def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,7 +269,7 @@ def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------ the same results as plain SQL (DuckDB dialect)
 
-_PAT = csvtext.FIELD_PATTERN
+_PAT = csvtext.FIELD_PATTERN.replace('*+', '*')
 
 
 def _unquote(x: str) -> str:

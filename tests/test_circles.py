@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from raidlake.operators.circles import connected_components
+from raidlake.functions import components
+from raidlake.operators.circles import character_components
 
 
 def union_find(edges):
@@ -40,5 +41,17 @@ def test_long_chain_and_random_graph(spark):
         for _ in range(rng.randrange(1, 4)):
             edges.append((f"x{i}", f"d{rng.randrange(120):03d}"))
     df = spark.createDataFrame(sorted(set(edges)), "report_id string, character_id string")
-    got = {r["character_id"]: r["component"] for r in connected_components(df).collect()}
+    got = {r["character_id"]: r["component"] for r in character_components(df).collect()}
     assert got == union_find(sorted(set(edges)))
+
+
+def test_rounds_grow_with_the_logarithm_of_a_chain(spark, monkeypatch):
+    """A chain ordered 0, n, n - 1, ..., 1 keeps the smallest label far from most nodes."""
+    rounds = []
+    state = components._state
+    monkeypatch.setattr(components, "_state", lambda edges: rounds.append(1) or state(edges))
+    order = [0, *range(300, 0, -1)]
+    chain = spark.createDataFrame([*zip(order, order[1:]), (900, 900), (None, 3)], "a long, b long")
+    found = {r["node"]: r["component"] for r in components.connected_components(chain).collect()}
+    assert found == {node: 0 for node in order} | {900: 900}
+    assert len(rounds) <= 15

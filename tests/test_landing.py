@@ -90,3 +90,25 @@ def test_lenient_roster_scan(spark):
     assert out[3]["encounter_status"] is None and out[3]["class_id"] is None and out[3]["query_date"] is None
     assert out[4]["report_id"] == " " and out[4]["encounter_status"] == 7 and out[4]["character_id"] is None
     assert all(r["insert_date"] == dt.date(2026, 3, 3) for r in out.values())
+
+
+def test_very_long_and_unclosed_fields(spark):
+    """A long quoted field makes its own line bad, and the other file still loads."""
+    long_field = '"' + "x" * 100_000 + '""' * 1000 + '"'
+    files = parse_file("2026-03-02", "ok", GOOD) | parse_file(
+        "2026-03-02", "bad", f"Z,{long_field},1,2,2026-03-01 00:00:00,1,R,s", 'Z,"a"",b,1,2,2026-03-01 00:00:00,1,R'
+    )
+    lines = lines_df(spark, files)
+    reasons = {r["line_no"]: r["reason"] for r in landing.parse_export_rows(lines).where("reason IS NOT NULL").collect()}
+    assert reasons == {2: "length", 3: "field_count"}
+    root = work_folder(spark, "test-long")
+    loaded = landing.load_parse_files(spark, lines, f"long_{root.rsplit('/', 1)[-1]}", root)
+    assert [r["zone"] for r in loaded.collect()] == ["ASHVAULT"]
+
+
+def test_roster_scan_without_reviews(spark):
+    folder = work_folder(spark, "test-no-reviews")
+    lines_df(spark, parse_file("2026-03-02", "ok", GOOD)).write.parquet(f"{folder}/landing_lines.parquet")
+    scanned = landing.scan_roster_csv(spark, folder)
+    assert scanned.count() == 0
+    assert dict(scanned.dtypes)["insert_date"] == "date" and dict(scanned.dtypes)["encounter_status"] == "int"
