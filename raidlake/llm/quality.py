@@ -144,7 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[str,
         .toArrow()
     )
     features = [np.frombuffer(data, np.int32) for data in found["features"].to_pylist()]
-    rows = np.repeat(np.arange(len(features)), [len(part) for part in features])
+    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(part) for part in features])
     joined = np.concatenate([np.empty(0, np.int32), *features])
     bad = {"junk": found["quality"].to_numpy() == 0, "toxic": found["toxic"].to_numpy() == 1}
     return {target: fit(rows, joined, bad[target]) for target in TARGETS}
