@@ -22,7 +22,7 @@ from raidlake.llm.corpus import small_batches, table, texts_of
 from raidlake.session import work_folder
 
 # Labelled documents that the classifier is trained on, at most.
-SAMPLE = 20_000
+SAMPLE = 10_000
 # Columns that name a site and a section of it, from coarse to fine.
 LEVELS = ("source", "lang")
 # Documents' worth of trust in the level above.
@@ -79,23 +79,26 @@ def distinct_features(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarra
 N_FEATURES = (1 << BITS) + PROPORTIONS * STEPS
 
 
-def telling(
-    rows: np.ndarray, features: np.ndarray, bad: np.ndarray, least: float = 3.0, most: int = 10_000
-) -> np.ndarray:
-    """Which occurrences belong to the ``most`` features that differ most between the classes.
+def telling(documents: list[np.ndarray], bad: np.ndarray, least: float = 3.0, most: int = 10_000) -> np.ndarray:
+    """Marks the ``most`` features whose shares in bad and in good documents differ most.
 
-    The shares of bad and of good rows with a feature must lie ``least`` standard errors apart.
+    The shares must lie ``least`` standard errors apart. ``documents`` holds the distinct
+    features of each document; they are counted in small lots to save memory.
     """
-    n_bad, n_good = bad.sum(), (~bad).sum()
-    of_bad = np.bincount(features[bad[rows]], minlength=N_FEATURES)
-    of_all = np.bincount(features, minlength=N_FEATURES)
-    share = of_all / len(bad)
+    counts = np.zeros((2, N_FEATURES))
+    for kind, chosen in enumerate((~bad, bad)):
+        places = np.flatnonzero(chosen)
+        for lot in np.array_split(places, len(places) // 256 + 1):
+            if len(lot):
+                counts[kind] += np.bincount(np.concatenate([documents[i] for i in lot]), minlength=N_FEATURES)
+    n_good, n_bad = (~bad).sum(), bad.sum()
+    share = counts.sum(axis=0) / len(bad)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_bad + 1 / n_good))
-    apart = np.abs(of_bad / n_bad - (of_all - of_bad) / n_good) / error
-    return (apart >= max(least, np.partition(apart, -most)[-most]))[features]
+    apart = np.abs(counts[1] / n_bad - counts[0] / n_good) / error
+    return apart >= max(least, np.partition(apart, -most)[-most])
 
 
-def fit(rows: np.ndarray, features: np.ndarray, bad: np.ndarray, rounds: int = 120, penalty: float = 2e-4) -> np.ndarray:
+def fit(documents: list[np.ndarray], bad: np.ndarray, rounds: int = 120, penalty: float = 2e-4) -> np.ndarray:
     """Weights of a logistic regression with few non-zero weights; the last is the intercept.
 
     Proximal gradient steps with a step size per weight. Both classes weigh the same, so
@@ -106,8 +109,9 @@ def fit(rows: np.ndarray, features: np.ndarray, bad: np.ndarray, rounds: int = 1
     if not 0 < bad.sum() < len(bad):
         weights[-1] = -10
         return weights
-    used = telling(rows, features, bad)
-    rows, features = rows[used], features[used]
+    used = telling(documents, bad)
+    documents = [features[used[features]] for features in documents]
+    rows, features = np.repeat(np.arange(len(bad)), list(map(len, documents))), np.concatenate(documents)
     share = np.where(bad, 0.5 / bad.sum(), 0.5 / (~bad).sum())
     for _ in range(rounds):
         score = np.bincount(rows, weights[features], len(bad)) + weights[-1]
@@ -143,11 +147,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[str,
         .mapInArrow(extract, "quality int, toxic int, features binary")
         .toArrow()
     )
-    features = [np.frombuffer(data, np.int32) for data in found["features"].to_pylist()]
-    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(part) for part in features])
-    joined = np.concatenate([np.empty(0, np.int32), *features])
+    documents = [np.frombuffer(data.as_buffer(), np.int32) for data in found["features"]]
     bad = {"junk": found["quality"].to_numpy() == 0, "toxic": found["toxic"].to_numpy() == 1}
-    return {target: fit(rows, joined, bad[target]) for target in TARGETS}
+    return {target: fit(documents, bad[target]) for target in TARGETS}
 
 
 def add_evidence(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
