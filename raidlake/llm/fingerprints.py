@@ -65,6 +65,17 @@ def numbers(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(data, kind) for data in column.to_pylist()]
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all next ones, ...; Spark compresses alike bytes well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    """The values that ``to_planes`` was given."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
 def contains(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which ``hashes`` are in the sorted array ``wanted``."""
     if not len(wanted):

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidlake.llm.corpus import table
-from raidlake.llm.fingerprints import by_bucket, contains, in_blocks, join_runs, mix, numbers
+from raidlake.llm.fingerprints import by_bucket, contains, from_planes, in_blocks, join_runs, mix, numbers, to_planes
 
 LENGTH = 50
-SEED = 24
+SEED = 20
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 1 << 17  # hashed at once; small enough for the processor's cache
 STRETCH = 40  # windows compared as a whole at most; their first and last overlap
@@ -98,11 +98,11 @@ class Block:
 def packed(ids: np.ndarray) -> bytes:
     """doc_ids in four bytes each if they fit, else in eight."""
     small = len(ids) and ids.min() >= 0 and ids.max() < 1 << 32
-    return ids.astype("<u4" if small else "<i8").tobytes()
+    return to_planes(ids.astype("<u4" if small else "<i8"))
 
 
 def unpacked(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, "<u4" if len(data) == 4 * count else "<i8").astype(np.int64)
+    return from_planes(data, "<u4" if len(data) == 4 * count else "<i8").astype(np.int64)
 
 
 def asked(rows: list[tuple]) -> pa.Table:
@@ -117,7 +117,9 @@ def compare_stretches(group: pa.Table) -> pa.Table:
     A stretch is open if this block has its smallest doc_id but its seed also stands in
     another stretch, so that some of its windows may be found there.
     """
-    seeds, contents = (np.concatenate(numbers(group.column(name), "<u8")) for name in ("seeds", "contents"))
+    seeds, contents = (
+        np.concatenate([from_planes(data, "<u8") for data in group.column(name).to_pylist()]) for name in ("seeds", "contents")
+    )
     sizes = [len(data) // 8 for data in group.column("seeds").to_pylist()]
     docs = np.concatenate([unpacked(data, size) for data, size in zip(group.column("docs").to_pylist(), sizes)])
     order = np.lexsort((docs, contents, seeds))
@@ -144,7 +146,7 @@ def compare_stretches(group: pa.Table) -> pa.Table:
 
 def compare_windows(group: pa.Table) -> pa.Table:
     """For each block, the windows that other documents have too, with their smallest doc_id."""
-    windows = numbers(group.column("seeds"), "<u8")
+    windows = [from_planes(data, "<u8") for data in group.column("seeds").to_pylist()]
     docs = [unpacked(data, len(part)) for data, part in zip(group.column("docs").to_pylist(), windows)]
     everything, ids = np.concatenate(windows), np.concatenate(docs)
     order = np.lexsort((ids, everything))
@@ -187,7 +189,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         content, first, _ = block.stretches()
         seeds, contents, ids = block.seed[first], content[first], block.ids[block.doc_of(block.start[first])]
         return asked([
-            (bucket, key[0].as_py(), seeds[at].tobytes(), contents[at].tobytes(), packed(ids[at]), at.start.to_bytes(4, "little"))
+            (bucket, key[0].as_py(), to_planes(seeds[at]), to_planes(contents[at]), packed(ids[at]), at.start.to_bytes(4, "little"))
             for bucket, at in by_bucket(seeds, buckets)
         ])
 
@@ -213,7 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         new = np.ones(len(order), bool)
         new[1:] = (windows[1:] != windows[:-1]) | (ids[1:] != ids[:-1])
         windows, ids = windows[new], ids[new]
-        rows += [(bucket, own, windows[at].tobytes(), b"", packed(ids[at]), b"") for bucket, at in by_bucket(windows, buckets)]
+        rows += [(bucket, own, to_planes(windows[at]), b"", packed(ids[at]), b"") for bucket, at in by_bucket(windows, buckets)]
         return asked(rows)
 
     def cut(key: tuple, group: pa.Table, replies: pa.Table) -> pa.Table:
