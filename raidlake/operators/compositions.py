@@ -70,10 +70,9 @@ def composition_coverage_df(parties: DataFrame, catalog: DataFrame, role_spots=R
 
 def composition_clear_rate_df(roster: DataFrame) -> DataFrame:
     """Clear rate per composition over every report's latest complete fetch."""
-    kept = drop_incomplete(roster)
-    cells = pivot_spots(kept, ["report_id", "query_date"])
-    status = kept.groupBy("report_id", "query_date").agg(F.max("encounter_status").alias("_status"))
-    latest = latest_fetch(cells.join(status, ["report_id", "query_date"]), spots=SPOT_COLUMNS + ["_status"])
+    status = F.max("encounter_status").alias("_status")
+    cells = pivot_spots(drop_incomplete(roster), ["report_id", "query_date"], facts=[status])
+    latest = latest_fetch(cells, spots=SPOT_COLUMNS + ["_status"])
     full = complete_parties(latest)
     return full.groupBy(composition().alias("composition")).agg(
         F.count(F.lit(1)).alias("parties"),

@@ -39,12 +39,9 @@ def latest_parties(roster: DataFrame) -> DataFrame:
     Adds ``cleared`` (greatest status of those rows is 1) and ``day`` (the latest
     landing day of those rows).
     """
-    kept = drop_incomplete(roster)
-    cells = pivot_spots(kept, ["report_id", "query_date"])
-    facts = kept.groupBy("report_id", "query_date").agg(
-        F.max("encounter_status").alias("_status"), F.max("insert_date").alias("day")
-    )
-    latest = latest_fetch(cells.join(facts, ["report_id", "query_date"]), spots=SPOT_COLUMNS + ["_status", "day"])
+    facts = [F.max("encounter_status").alias("_status"), F.max("insert_date").alias("day")]
+    cells = pivot_spots(drop_incomplete(roster), ["report_id", "query_date"], facts=facts)
+    latest = latest_fetch(cells, spots=SPOT_COLUMNS + ["_status", "day"])
     return latest.select(
         "report_id", *SPOT_COLUMNS, (F.col("_status") == 1).cast("int").alias("cleared"), "day"
     )
@@ -101,12 +98,9 @@ def clear_prediction_df(roster: DataFrame, catalog: DataFrame, train_before=TRAI
 
 def composition_clusters_df(roster: DataFrame, catalog: DataFrame, k: int = ARCHETYPES, seed: int = 7) -> DataFrame:
     parties = latest_parties(roster).where(all_filled(SPOT_COLUMNS))
-    comps = parties.groupBy(composition().alias("composition"), *SPOT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    comps = comps.groupBy("composition").agg(
-        F.sum("_n").alias("parties"), *[F.first(c).alias(c) for c in SPOT_COLUMNS]
-    )
+    comps = parties.groupBy(composition().alias("composition")).agg(
+        F.count(F.lit(1)).alias("parties"), F.min(F.struct(*SPOT_COLUMNS)).alias("spots")
+    ).select("composition", "parties", "spots.*")
     data = _materialized(with_features(comps, catalog_classes(catalog)).withColumn(
         "parties", F.col("parties").cast("double")
     ))

@@ -33,14 +33,14 @@ def filter_cleared(roster: DataFrame) -> DataFrame:
     return roster.where(F.col("encounter_status") == 1)
 
 
-def pivot_spots(roster: DataFrame, keys: list[str], spot_values=SPOT_VALUES) -> DataFrame:
+def pivot_spots(roster: DataFrame, keys: list[str], spot_values=SPOT_VALUES, facts=()) -> DataFrame:
     """One row per ``keys`` with ``spot_k`` = the smallest class claiming spot k.
 
     Spot values outside ``spot_values`` (such as '9', ' 4' or '04') get no column and
-    a spot nobody claims is NULL.
+    a spot nobody claims is NULL. ``facts`` are further aggregates of the same groups.
     """
-    wide = roster.groupBy(*keys).pivot("party_spot", list(spot_values)).agg(F.min("class_id"))
-    return wide.select(*keys, *[F.col(f"`{v}`").alias(f"spot_{v}") for v in spot_values])
+    spots = [F.min(F.when(F.col("party_spot") == v, F.col("class_id"))).alias(f"spot_{v}") for v in spot_values]
+    return roster.groupBy(*keys).agg(*spots, *facts)
 
 
 def latest_fetch(cells: DataFrame, keys=("report_id",), spots=SPOT_COLUMNS) -> DataFrame:

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from raidlake.functions.ordered import exact_quantiles, value_ranks
 from raidlake.schemas import PARSE_COLUMNS, PARSE_DATA_COLUMNS, PARSE_TEXT_LIMITS, ZONE_CODES
+from raidlake.session import checkpoint_root
 from raidlake.sources import tables
 
+BROADCAST_ROWS = 100_000  # rows of two short columns, a few MB
 FIGHT_KEYS = ["unique_id", "boss_encounter", "parse_ts"]
 
 
@@ -112,7 +114,8 @@ def dps_share_in_fight_df(parses: DataFrame) -> DataFrame:
 
 
 def parse_rank_within_boss_df(parses: DataFrame) -> DataFrame:
-    records = ranked_dps_records(distinct_records(parses))
+    checkpoint_root(parses.sparkSession)
+    records = ranked_dps_records(distinct_records(parses)).checkpoint()  # read by both sides of the join
     ranks = value_ranks(records, ["boss_encounter"], "dps")
     pct = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(
         F.col("below").cast("double") / (F.col("n") - 1).cast("double")
@@ -128,14 +131,21 @@ def boss_dps_quantiles_df(parses: DataFrame) -> DataFrame:
 
 
 def outlier_parses_df(parses: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Distinct records above ``factor`` times their boss's median.
+
+    Rows are compared with the medians before they are deduplicated, so only outliers
+    are shuffled a second time. The medians are broadcast if they are few.
+    """
     records = ranked_dps_records(distinct_records(parses))
     medians = exact_quantiles(records, ["boss_encounter"], "dps", {"median_dps": 0.5}).select(
         "boss_encounter", "median_dps"
-    )
-    flagged = records.join(medians, "boss_encounter").where(
+    ).checkpoint()
+    if medians.count() <= BROADCAST_ROWS:
+        medians = F.broadcast(medians)
+    flagged = ranked_dps_records(parses).join(medians, "boss_encounter").where(
         F.col("dps").cast("double") > F.lit(factor) * F.col("median_dps")
     )
-    return flagged.select(
+    return flagged.select(*PARSE_DATA_COLUMNS, "median_dps").distinct().select(
         *PARSE_DATA_COLUMNS, "median_dps", (F.col("dps").cast("double") / F.col("median_dps")).alias("ratio")
     )
 

@@ -97,6 +97,8 @@ METRIC_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in SPOT_COLUMNS]
     + [T.StructField("insert_date", T.TimestampNTZType())]
 )
+# Declared text lengths of the metric table, in characters.
+METRIC_TEXT_LIMITS = {"report_id": 50} | {spot: 20 for spot in SPOT_COLUMNS}
 # The stored metric table carries the run date once more as its partition column.
 METRIC_TABLE_SCHEMA = T.StructType(METRIC_SCHEMA.fields + [T.StructField("day", T.DateType())])
 

@@ -39,3 +39,10 @@ def test_share_of_a_fight(spark):
     rows = [parse_row("R", i, dps, D1, parse_ts=start, character_id=str(i)) for i, dps in enumerate(("1.000", "3.000", None))]
     found = records.dps_share_in_fight_df(parses_df(spark, rows)).collect()
     assert sorted((r["character_id"], r["share"]) for r in found) == [("0", 0.25), ("1", 0.75)]
+
+
+def test_outliers_are_counted_once(spark):
+    rows = [parse_row("R", i, dps, D1, character_id=str(i)) for i, dps in enumerate(("1.000", "1.000", "2.000", "9.000", None))]
+    rows.append(rows[3][:-1] + (dt.date(2026, 3, 3),))  # the outlier staged again
+    found = records.outlier_parses_df(parses_df(spark, rows)).collect()
+    assert [(r["character_id"], r["median_dps"], r["ratio"]) for r in found] == [("3", 1.5, 6.0)]
