@@ -7,51 +7,47 @@ micro-batch per landed day when run after each landing) and stops. Progress and
 operator state live in the job's checkpoint folder, so a restart after a stop
 resumes from the last committed batch: no day is lost or counted twice.
 
-Sinks are written either by Spark's file sink (exactly-once through its commit log)
-or, for tables that change in place, as a new full snapshot per micro-batch under
-``<sink>/v=<batch id>``. A snapshot is built from the previous complete one plus the
-batch's changes, and a batch that is replayed after a restart rewrites its own
-snapshot with the same content, so the table is the same however often it runs.
+Run a job after each landed day: two results depend on the order in which days arrive
+(the first day of a distinct record, and the windows that late rows may still change).
+A day may have any number of files.
 
-Stateful operators:
+Sinks are written by Spark's file sink (exactly-once through its commit log) or under
+``<sink>/v=<batch id>``. There a batch writes either the whole of a small result or only
+the keys that it changed; the newest row of a key counts. A batch that is replayed after
+a restart rewrites its own folder with the same content, so the table is the same
+however often it runs.
 
-- totals per staging day: streaming aggregation in complete mode (state: one row
-  per day), each batch writing the whole small table;
+- totals per staging day: streaming aggregation in complete mode (state: one row per day);
 - per-report totals counting each record once: ``dropDuplicates`` on the eight data
   columns (state: one key per distinct record) feeding an aggregation per report;
 - hourly dps windows: event-time windows with a 72-hour watermark; rows of a window
   that has ended at or before the watermark of the previous batch are dropped and
   the window's state is evicted;
 - distinct records: ``dropDuplicates`` to an append-only file sink;
-- live leaderboard: ``dropDuplicates`` and, per batch, the top ten per boss of the
-  previous leaderboard together with the batch's new records.
+- live leaderboard, without state: per batch, the top ten per boss of the previous
+  leaderboard together with the batch's records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from raidlake.schemas import PARSE_DATA_COLUMNS, PARSE_SCHEMA
+from raidlake.operators.records import leaderboard_order, ranked_dps_records, top_per_group
+from raidlake.schemas import PARSE_DATA_COLUMNS, PARSE_DATA_SCHEMA, PARSE_SCHEMA
 
 WATERMARK_DELAY = "72 hours"
 WINDOW_SIZE = "1 hour"
 LEADERBOARD_SIZE = 10
 
 
-def parse_stream(spark: SparkSession, source_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of staged parse rows; ``insert_date`` comes from the day folder.
-
-    ``files_per_batch`` caps the files of one micro-batch (oldest first), which lets a
-    backlog of landed days be processed one day per batch when each day is one file.
-    """
-    reader = spark.readStream.schema(PARSE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(int(files_per_batch)))
-    return reader.parquet(source_root)
+def parse_stream(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stream of staged parse rows; ``insert_date`` comes from the day folder."""
+    return spark.readStream.schema(PARSE_SCHEMA).parquet(source_root)
 
 
 # ------------------------------------------------------------------ snapshot tables
@@ -84,24 +80,19 @@ def read_snapshot(spark: SparkSession, root: str, schema, before: int | None = N
     return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
 
 
-def upsert_snapshot(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str]) -> None:
-    """Write snapshot ``batch_id``: the previous snapshot with ``batch``'s keys replaced.
-
-    The batch is read twice (its keys and its rows), so it is persisted for the write
-    instead of running the micro-batch's plan twice.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        previous = read_snapshot(spark, root, batch.schema, before=batch_id)
-        kept = previous.join(batch.select(*keys), list(keys), "left_anti")
-        kept.unionByName(batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    finally:
-        batch.unpersist()
+def read_changes(spark: SparkSession, root: str, schema: str, key: str) -> DataFrame:
+    """The newest row of every key that the complete batches under ``root`` changed."""
+    versions = snapshot_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(f"{schema}, v bigint").parquet(root).where(F.col("v") <= versions[-1])
+    values = [name for name in changes.columns if name not in (key, "v")]
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*values), "v").alias("newest"))
+    return newest.select(key, "newest.*")
 
 
 def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write a complete result as snapshot ``batch_id``."""
+    """Write a complete result, or the changed keys of one, as version ``batch_id``."""
     batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
 
@@ -134,11 +125,8 @@ def _run_single_watermark(spark: SparkSession, writer, checkpoint: str) -> Strea
             spark.conf.set(SINGLE_WATERMARK_CONF, before)
 
 
-def _snapshot_sink(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch, batch_id, root, keys)
-
-    return write
+def _versions_under(root: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: write_snapshot(batch, batch_id, root)
 
 
 # ------------------------------------------------------------- totals per staging day
@@ -153,14 +141,10 @@ def staging_totals(stream: DataFrame) -> DataFrame:
 
 
 def run_staging_totals(
-    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str
 ) -> StreamingQuery:
-    totals = staging_totals(parse_stream(spark, source_root, files_per_batch))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, batch_id, sink_root)
-
-    return _run(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    totals = staging_totals(parse_stream(spark, source_root))
+    return _run(totals.writeStream.outputMode("complete").foreachBatch(_versions_under(sink_root)), checkpoint)
 
 
 def read_staging_totals(spark: SparkSession, sink_root: str) -> DataFrame:
@@ -186,25 +170,25 @@ def report_last_dates(stream: DataFrame) -> DataFrame:
 
 
 def run_report_totals(
-    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str
 ) -> None:
     """Two queries over the same source: record totals (after deduplication) and the
     latest staging day of any copy, each upserted per report."""
-    totals = report_record_totals(parse_stream(spark, source_root, files_per_batch))
+    totals = report_record_totals(parse_stream(spark, source_root))
     _run(
-        totals.writeStream.outputMode("update").foreachBatch(_snapshot_sink(f"{sink_root}/records", ["unique_id"])),
+        totals.writeStream.outputMode("update").foreachBatch(_versions_under(f"{sink_root}/records")),
         f"{checkpoint}/records",
     )
-    dates = report_last_dates(parse_stream(spark, source_root, files_per_batch))
+    dates = report_last_dates(parse_stream(spark, source_root))
     _run(
-        dates.writeStream.outputMode("update").foreachBatch(_snapshot_sink(f"{sink_root}/dates", ["unique_id"])),
+        dates.writeStream.outputMode("update").foreachBatch(_versions_under(f"{sink_root}/dates")),
         f"{checkpoint}/dates",
     )
 
 
 def read_report_totals(spark: SparkSession, sink_root: str) -> DataFrame:
-    records = read_snapshot(spark, f"{sink_root}/records", REPORT_RECORDS_SCHEMA)
-    dates = read_snapshot(spark, f"{sink_root}/dates", REPORT_DATES_SCHEMA)
+    records = read_changes(spark, f"{sink_root}/records", REPORT_RECORDS_SCHEMA, "unique_id")
+    dates = read_changes(spark, f"{sink_root}/dates", REPORT_DATES_SCHEMA, "unique_id")
     return records.join(dates, "unique_id").select(
         "unique_id", "records", "party_dps", "party_score", "last_insert_date"
     )
@@ -234,15 +218,15 @@ def hourly_dps(stream: DataFrame, delay: str = WATERMARK_DELAY, size: str = WIND
 
 
 def run_hourly_dps(
-    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str
 ) -> StreamingQuery:
-    windows = hourly_dps(parse_stream(spark, source_root, files_per_batch))
-    writer = windows.writeStream.outputMode("update").foreachBatch(_snapshot_sink(sink_root, ["window_start"]))
+    windows = hourly_dps(parse_stream(spark, source_root))
+    writer = windows.writeStream.outputMode("update").foreachBatch(_versions_under(sink_root))
     return _run_single_watermark(spark, writer, checkpoint)
 
 
 def read_hourly_dps(spark: SparkSession, sink_root: str) -> DataFrame:
-    return read_snapshot(spark, sink_root, HOURLY_SCHEMA)
+    return read_changes(spark, sink_root, HOURLY_SCHEMA, "window_start")
 
 
 # ------------------------------------------------------------------ distinct records
@@ -254,9 +238,9 @@ def distinct_records(stream: DataFrame) -> DataFrame:
 
 
 def run_distinct_records(
-    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str
 ) -> StreamingQuery:
-    records = distinct_records(parse_stream(spark, source_root, files_per_batch))
+    records = distinct_records(parse_stream(spark, source_root))
     writer = records.writeStream.outputMode("append").format("parquet").option("path", sink_root)
     return _run(writer, checkpoint)
 
@@ -267,47 +251,27 @@ def read_distinct_records(spark: SparkSession, sink_root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- live leaderboard
 
-LEADERBOARD_SCHEMA = (
-    "boss_encounter string, rank int, character_id string, dps decimal(8,3), unique_id string, "
-    "parse_ts timestamp_ntz"
-)
-
-
-def _top_records(records: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("boss_encounter").orderBy(
-        F.col("dps").desc(),
-        F.col("parse_ts").asc_nulls_last(),
-        F.col("character_id").asc_nulls_last(),
-        F.col("unique_id").asc_nulls_last(),
-    )
-    ranked = records.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(
-        "boss_encounter", "rank", "character_id", "dps", "unique_id", "parse_ts"
-    )
+LEADERBOARD_SCHEMA = T.StructType([*PARSE_DATA_SCHEMA.fields, T.StructField("rank", T.IntegerType())])
 
 
 def run_live_leaderboard(
-    spark: SparkSession,
-    source_root: str,
-    sink_root: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    k: int = LEADERBOARD_SIZE,
+    spark: SparkSession, source_root: str, sink_root: str, checkpoint: str, k: int = LEADERBOARD_SIZE
 ) -> StreamingQuery:
-    new_records = (
-        parse_stream(spark, source_root, files_per_batch)
-        .dropDuplicates(PARSE_DATA_COLUMNS)
-        .where(F.col("boss_encounter").isNotNull() & F.col("dps").isNotNull())
-        .select("boss_encounter", "character_id", "dps", "unique_id", "parse_ts")
-    )
+    """Rewrite the board with every batch.
+
+    The board stores all eight data columns, so a copy of a record on it is recognised
+    whenever it arrives; a copy of any other record ranks below the board again.
+    """
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        previous = read_snapshot(batch.sparkSession, sink_root, LEADERBOARD_SCHEMA, before=batch_id).drop("rank")
-        board = _top_records(previous.unionByName(batch), k)
-        board.write.mode("overwrite").parquet(f"{sink_root}/v={batch_id}")
+        previous = read_snapshot(batch.sparkSession, sink_root, PARSE_DATA_SCHEMA, before=batch_id)
+        rows = ranked_dps_records(batch).select(*PARSE_DATA_COLUMNS).unionByName(previous).distinct()
+        board = top_per_group(rows, "boss_encounter", leaderboard_order(), k)
+        write_snapshot(board.withColumn("rank", F.col("rank").cast("int")), batch_id, sink_root)
 
-    return _run(new_records.writeStream.outputMode("append").foreachBatch(rewrite), checkpoint)
+    return _run(parse_stream(spark, source_root).writeStream.foreachBatch(rewrite), checkpoint)
 
 
 def read_live_leaderboard(spark: SparkSession, sink_root: str) -> DataFrame:
-    return read_snapshot(spark, sink_root, LEADERBOARD_SCHEMA)
+    board = read_snapshot(spark, sink_root, LEADERBOARD_SCHEMA)
+    return board.select("boss_encounter", "rank", "character_id", "dps", "unique_id", "parse_ts")
