@@ -96,8 +96,12 @@ def write_snapshot(batch: DataFrame, batch_id: int, root: str) -> None:
     batch.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
 
+def _start(writer, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def _run(writer, checkpoint: str) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(writer, checkpoint)
     query.awaitTermination()
     return query
 
@@ -173,17 +177,18 @@ def run_report_totals(
     spark: SparkSession, source_root: str, sink_root: str, checkpoint: str
 ) -> None:
     """Two queries over the same source: record totals (after deduplication) and the
-    latest staging day of any copy, each upserted per report."""
-    totals = report_record_totals(parse_stream(spark, source_root))
-    _run(
-        totals.writeStream.outputMode("update").foreachBatch(_versions_under(f"{sink_root}/records")),
-        f"{checkpoint}/records",
-    )
-    dates = report_last_dates(parse_stream(spark, source_root))
-    _run(
-        dates.writeStream.outputMode("update").foreachBatch(_versions_under(f"{sink_root}/dates")),
-        f"{checkpoint}/dates",
-    )
+    latest staging day of any copy, side by side."""
+    stream = parse_stream(spark, source_root)
+    parts = {"records": report_record_totals(stream), "dates": report_last_dates(stream)}
+    started = [
+        _start(
+            part.writeStream.outputMode("update").foreachBatch(_versions_under(f"{sink_root}/{name}")),
+            f"{checkpoint}/{name}",
+        )
+        for name, part in parts.items()
+    ]
+    for query in started:
+        query.awaitTermination()
 
 
 def read_report_totals(spark: SparkSession, sink_root: str) -> DataFrame:
