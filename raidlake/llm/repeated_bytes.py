@@ -24,6 +24,9 @@ SEED = 20
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 1 << 17  # hashed at once; small enough for the processor's cache
 STRETCH = 40  # windows compared as a whole at most; their first and last overlap
+# Smallest hashes crowd near zero, so seeds are mixed again to fill all buckets alike. Their
+# lowest bits are not sent: two seeds taken for one only cause more single windows to be compared.
+SEED_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -76,7 +79,7 @@ class Block:
             number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             first, left = np.repeat(first, pieces) + number * STRETCH, np.repeat(count, pieces) - number * STRETCH
             count = np.minimum(left, STRETCH)
-        return first + at, count, seed[first]
+        return first + at, count, mix(seed[first]) & SEED_BITS
 
     def doc_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, places, side="right") - 1
