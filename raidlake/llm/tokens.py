@@ -18,7 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # Distinct words kept between batches; the table starts afresh beyond this number.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 # Unicode white space, as the tokenizers' split patterns understand it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 # Letters before a full stop or comma, or anything up to the next white space. (The
@@ -77,8 +77,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self._forget()
         n = len(self.known)
-        # Lower-casing only A-Z here leaves fewer distinct words and changes no id.
-        words = [WORD.findall(text.encode().lower().decode()) for text in texts]
+        words = [WORD.findall(text) for text in texts]
         counts = np.fromiter(map(len, words), np.int64, len(texts))
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         if len(self.known) > n:

@@ -17,7 +17,8 @@ from raidlake.session import work_folder
 @pytest.mark.parametrize("kind, name", [(tokens.ByteEncoder, packing.TOKENIZER), (tokens.WordEncoder, token_files.TOKENIZER)])
 def test_encoders_equal_the_library(rows, kind, name):
     chance = random.Random(3)
-    signs = " \n\t\xa0\x1c a'sB1é.,!ßİΣ²_-<|>endoftext́日"
+    # Capitals with combining marks are among them; some of these pairs have a composed form.
+    signs = " \n\t\xa0\x1c a'sB1é.,!ßİΣ²_-<|>endoftext́日TYJtyj\u0308\u030a\u030c\u0331"
     texts = [text or "" for _, text in rows] + ["<|endoftext|> x", " " * 30_000, "a" * 30_000]
     texts += ["".join(chance.choice(signs) for _ in range(chance.randint(1, 50))) for _ in range(500)]
     encoder = kind(tokens.tokenizer_file(name))
