@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 # Text bytes handled at once inside a task; a longer text is handled alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

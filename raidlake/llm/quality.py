@@ -5,7 +5,8 @@ on the beginnings and endings of its words and on a few proportions. It is train
 a bounded sample of labelled documents. Each site and each section of a site then
 gets a rate of bad documents by empirical Bayes: grouped sums over all documents,
 shrunk towards the level above, so that a site with few documents is judged like the
-corpus as a whole. Evidence and rate add up to the posterior that decides.
+corpus as a whole. How far they shrink follows from how much the sites differ. Evidence
+and rate add up to the posterior that decides.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from raidlake.session import work_folder
 SAMPLE = 10_000
 # Columns that name a site and a section of it, from coarse to fine.
 LEVELS = ("source", "lang")
-# Documents' worth of trust in the level above.
-STRENGTH = 50.0
+# Scatter between the groups of a level that is assumed at least; 0.001 makes the rate
+# above worth 999 documents.
+LEAST_SCATTER = 0.001
 # A document is rejected from this posterior probability on.
 REJECT_FROM = 0.5
 
@@ -184,37 +186,63 @@ def logit(rate: Column) -> Column:
     return F.ln(rate / (1 - rate))
 
 
-def site_rates(scored: DataFrame, levels: tuple[str, ...] = LEVELS, strength: float = STRENGTH) -> DataFrame:
-    """Rates of junk and toxic documents for each finest group of ``levels``.
+def site_sums(scored: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
+    """Documents and summed evidence of each finest group of ``levels`` (site_0, site_1, ...).
 
-    A document counts by its probability at even odds. The corpus rate starts from one
-    bad and nine good documents; each level adds its own sums to ``strength`` documents of
-    the rate above. Nulls form a group of their own.
+    A document counts by its probability at even odds. Nulls form a group of their own.
     """
-    keys = [F.col(f"`{level}`") for level in levels]
-    sums = scored.groupBy(*keys).agg(
+    keys = [F.col(f"`{level}`").alias(f"site_{depth}") for depth, level in enumerate(levels)]
+    return scored.groupBy(*keys).agg(
         F.count("*").alias("n"), *[F.sum(1 / (1 + F.exp(-F.col(f"{t}_evidence")))).alias(f"{t}_sum") for t in TARGETS]
     )
-    total = sums.agg(F.sum("n").alias("n"), *[F.sum(f"{t}_sum").alias(f"{t}_sum") for t in TARGETS]).first()
-    rates = {t: F.lit(((total[f"{t}_sum"] or 0.0) + 1) / ((total["n"] or 0) + 10)) for t in TARGETS}
-    for depth in range(1, len(levels) + 1):
-        group = {name: f"level {name}" for name in levels[:depth]}
-        level = sums.groupBy(*[F.col(f"`{name}`").alias(to) for name, to in group.items()]).agg(
-            F.sum("n").alias("level_n"), *[F.sum(f"{t}_sum").alias(f"{t}_level") for t in TARGETS]
+
+
+def trust_in_rate_above(groups: DataFrame) -> dict[str, float]:
+    """How many documents the rate above is worth to each group of a level, by target.
+
+    Moment estimate of the beta distribution that the groups' own rates are drawn from:
+    the more they scatter beyond what chance explains, the less the rate above counts.
+    ``groups`` has n, and a sum and the rate above (``junk_sum``, ``junk_above``, ...).
+    """
+    scatter = lambda t: F.pow(F.col(f"{t}_sum") / F.col("n") - F.col(f"{t}_above"), 2)
+    found = groups.agg(
+        F.count("*").alias("groups"),
+        F.sum("n").alias("n"),
+        *[F.sum(F.col("n") * scatter(t) / (F.col(f"{t}_above") * (1 - F.col(f"{t}_above")))).alias(t) for t in TARGETS],
+    ).first()
+    spare = max((found["n"] or 0) - found["groups"], 1)
+    shares = {t: ((found[t] or 0.0) - found["groups"]) / spare for t in TARGETS}
+    return {t: 1 / min(max(share, LEAST_SCATTER), 0.5) - 1 for t, share in shares.items()}
+
+
+def site_rates(sums: DataFrame, levels: int = len(LEVELS)) -> DataFrame:
+    """Rates of junk and toxic documents for each row of ``site_sums``.
+
+    The corpus rate starts from one bad and nine good documents. Each level adds its own
+    sums to as many documents of the rate above as ``trust_in_rate_above`` finds. ``sums``
+    is read several times, so store it first; it has one row per group.
+    """
+    total = sums.agg(F.sum("n").alias("n"), *[F.sum(f"{t}_sum").alias(t) for t in TARGETS]).first()
+    rates = sums.sparkSession.range(1).select(
+        *[F.lit(((total[t] or 0.0) + 1) / ((total["n"] or 0) + 10)).alias(f"{t}_rate") for t in TARGETS]
+    )
+    for depth in range(1, levels + 1):
+        keys = [f"site_{number}" for number in range(depth)]
+        groups = sums.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.sum(f"{t}_sum").alias(f"{t}_sum") for t in TARGETS])
+        above = rates.select(
+            *[F.col(key).alias(f"above_{key}") for key in keys[:-1]], *[F.col(f"{t}_rate").alias(f"{t}_above") for t in TARGETS]
         )
-        same = [F.col(f"`{name}`").eqNullSafe(F.col(f"`{to}`")) for name, to in group.items()]
-        sums = sums.join(level, same).drop(*group.values())
-        shrunk = {
-            t: (F.col(f"{t}_level") + strength * rates[t]) / (F.col("level_n") + strength) for t in TARGETS
-        }
-        sums = sums.withColumns({f"{t}_rate": shrunk[t] for t in TARGETS}).drop("level_n", *[f"{t}_level" for t in TARGETS])
-        rates = {t: F.col(f"{t}_rate") for t in TARGETS}
-    return sums.select(*[f"`{level}`" for level in levels], *[f"{t}_rate" for t in TARGETS])
+        same = [F.col(key).eqNullSafe(F.col(f"above_{key}")) for key in keys[:-1]] or F.lit(True)
+        groups = groups.join(above, same)
+        trust = trust_in_rate_above(groups)
+        rate = lambda t: (F.col(f"{t}_sum") + trust[t] * F.col(f"{t}_above")) / (F.col("n") + trust[t])
+        rates = groups.select(*keys, *[rate(t).alias(f"{t}_rate") for t in TARGETS])
+    return rates
 
 
 def judge(scored: DataFrame, rates: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
     """Add p_junk, p_toxic and ``keep`` to scored documents."""
-    same = [scored[level].eqNullSafe(rates[level]) for level in levels]
+    same = [scored[level].eqNullSafe(rates[f"site_{depth}"]) for depth, level in enumerate(levels)]
     chance = lambda t: 1 / (1 + F.exp(-(F.col(f"{t}_evidence") + logit(F.col(f"{t}_rate")))))
     return (
         scored.join(rates, same, "left")
@@ -231,12 +259,15 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are neither junk nor toxic, with the same columns."""
+    """The documents that are neither junk nor toxic, with the same columns.
+
+    Every text is scored twice: once for the sums of its site, once for the decision.
+    """
     weights = train(docs, labels)
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
     scored = add_evidence(docs.select(row.alias("row"), "text", *LEVELS), weights)
-    rates = stored(site_rates(add_evidence(docs.select("text", *LEVELS), weights)), "site_rates")
-    kept = judge(scored, rates).where("keep")
+    sums = stored(site_sums(add_evidence(docs.select("text", *LEVELS), weights)), "site_sums")
+    kept = judge(scored, stored(site_rates(sums), "site_rates")).where("keep")
     return kept.select(*["text" if name == "text" else F.col(f"row.`{name}`") for name in docs.columns])
 
 
@@ -244,4 +275,5 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of junk and of toxic text for every document, and whether it is kept."""
     docs = table(spark, folder, "documents").select("doc_id", "text", *LEVELS)
     scored = stored(add_evidence(docs, train(docs, table(spark, folder, "labels"))).drop("text"), "evidence")
-    return judge(scored, stored(site_rates(scored), "site_rates")).select("doc_id", *LEVELS, "p_junk", "p_toxic", "keep")
+    sums = stored(site_sums(scored), "site_sums")
+    return judge(scored, stored(site_rates(sums), "site_rates")).select("doc_id", *LEVELS, "p_junk", "p_toxic", "keep")
