@@ -18,7 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # Distinct words kept between batches; the table starts afresh beyond this number.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 # Unicode white space, as the tokenizers' split patterns understand it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 # Letters before a full stop or comma, or anything up to the next white space. (The
@@ -37,11 +37,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def library_tokenizer(definition: str) -> Tokenizer:
+    # Spark runs a task per core; threads of the library would only compete with them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     return tokenizer
 
 
+def plain_lower(text: str) -> str:
+    """``text`` with A-Z in lower case, which leaves fewer distinct words and changes no id.
+
+    A text with combining marks (U+0300 to U+037F) stays as it is: a mark may join a small
+    letter to one character but not the capital.
+    """
+    data = text.encode()
+    return text if b"\xcc" in data or b"\xcd" in data else data.lower().decode()
+
+
 class WordEncoder:
     """For tokenizers that lower-case, drop white space and never join words.
 
@@ -77,7 +89,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self._forget()
         n = len(self.known)
-        words = [WORD.findall(text) for text in texts]
+        words = [WORD.findall(plain_lower(text)) for text in texts]
         counts = np.fromiter(map(len, words), np.int64, len(texts))
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         if len(self.known) > n:
