@@ -3,13 +3,14 @@
 Two words are near if one inserted, deleted or replaced character turns one into the
 other. A word that has a far more frequent near word counts as a variant of it. Near
 words are found with asymmetric chunks: of each pair the shorter word contributes two
-disjoint chunks, its halves, and the longer one its positional grams of the same sizes.
-One edit leaves a half as it is, in its place or shifted by the edit, so the two words
-meet in an equi-join on half, place and text, and the edit distance confirms them.
+disjoint chunks, its halves, and the longer one its grams of the same sizes at all places
+where a half can be found again. One edit leaves a half as it is, in its place or shifted
+by one. Many words share a half, though, so the other one is cut in two again: one of
+its halves is left as well. The two words meet in an equi-join on these three quarters
+and their place, and the edit distance confirms them.
 
 Words travel, not their occurrences, so a frequent word costs no more than a rare one.
-The join tests the distance while it matches rows; only near pairs leave it, and adaptive
-execution splits halves that very many words share.
+The join tests the distance while it matches rows, so only near pairs leave it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LEAST_LENGTH = 6
 LEAST_COUNT = 5
 # A word is a variant of one that occurs this many times as often.
 RATIO = 5
+# Parts of a word, of which an edit leaves all but one: two halves, each cut in two.
+QUARTERS = 4
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,10 +47,13 @@ def count_words(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count:
     )
 
 
-def half(word: Column, shorter: Column, number: int, shift: Column | int = 0) -> Column:
-    """What ``word`` holds in the place of half ``number`` of a word with ``shorter`` characters."""
-    size = F.floor(shorter / 2).cast("int")
-    return F.substring(word, F.lit(1), size) if number == 0 else F.substring(word, size + 1 + shift, shorter - size)
+def left_by_edit(word: Column, shorter: Column, quarter: int, longer: int) -> Column:
+    """``word`` without the place that quarter number ``quarter`` has in the shorter word.
+
+    What stands behind that place is looked up ``longer`` characters further on.
+    """
+    cut = lambda number: F.floor(shorter * number / QUARTERS).cast("int")
+    return F.concat_ws("|", F.substring(word, F.lit(1), cut(quarter)), F.substring(word, cut(quarter + 1) + 1 + longer, F.length(word)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -56,22 +62,22 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has distinct words of two characters or more.
     """
     length = F.length("word")
-    chunks = F.array(*[F.struct(F.lit(number).alias("half"), half(F.col("word"), length, number).alias("text")) for number in (0, 1)])
-    # An edit before a half moves it by the difference in length; after it, not at all.
-    grams = F.array(*[
-        F.struct((length - longer).alias("shorter"), F.lit(number).alias("half"),
-                 half(F.col("word"), length - longer, number, longer).alias("text"))
-        for longer in (0, 1)
-        for number in (0, 1)
-    ])
-    short = words.select("word", "n", length.alias("shorter"), F.inline(chunks))
-    long = words.select(F.col("word").alias("long"), F.col("n").alias("long_n"), F.inline(grams))
+
+    def keys(longer: int) -> list[Column]:
+        return [
+            F.struct((length - longer).alias("shorter"), F.lit(quarter).alias("quarter"),
+                     left_by_edit(F.col("word"), length - longer, quarter, longer).alias("text"))
+            for quarter in range(QUARTERS)
+        ]
+
+    short = words.select("word", "n", F.inline(F.array(*keys(0))))
+    long = words.select(F.col("word").alias("long"), F.col("n").alias("long_n"), F.inline(F.array(*keys(0), *keys(1))))
     pairs = (
-        short.join(long, ["shorter", "half", "text"])
+        short.join(long, ["shorter", "quarter", "text"])
         .where((F.length("long") > F.col("shorter")) | (F.col("word") < F.col("long")))
         .where(F.levenshtein("word", "long", 1) == 1)
         .select("word", "n", "long", "long_n")
-        .distinct()  # both halves may be left
+        .distinct()  # an edit between two quarters leaves both
     )
     return pairs.select("word", F.col("long").alias("near"), F.col("long_n").alias("near_n")).union(
         pairs.select("long", "word", "n")
