@@ -61,6 +61,11 @@ CREATE TABLE IF NOT EXISTS {name} (
 """
 
 
+def landing_day(file_name: str = "file_name") -> Column:
+    """The date named by a file's folder, or NULL."""
+    return csvtext.path_part(F.col(file_name), 2).try_cast("date")
+
+
 def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of files under ``prefix`` without the header line and empty lines."""
     return lines.where(
@@ -130,12 +135,11 @@ def roster_review_rows(lines: DataFrame) -> DataFrame:
     values = {c: F.col(f"_v_{c}") for c in ROSTER_CSV_COLUMNS}
     status = values["encounter_status"]
     values["encounter_status"] = F.when(status.rlike(csvtext.INTEGER_PATTERN), status.try_cast("int"))
-    day = csvtext.path_part(F.col("file_name"), 2).try_cast("date")
     return data.select(
         "file_name",
         "line_no",
         *[values[c].alias(c) for c in ROSTER_CSV_COLUMNS],
-        day.alias("insert_date"),
+        landing_day().alias("insert_date"),
     )
 
 
@@ -159,7 +163,7 @@ def file_check(lines: DataFrame) -> DataFrame:
     return per_file.select(
         "file_name",
         csvtext.path_part(F.col("file_name"), 1).alias("kind"),
-        csvtext.path_part(F.col("file_name"), 2).try_cast("date").alias("day"),
+        landing_day().alias("day"),
         header_ok.alias("header_ok"),
         "data_lines",
         "bad_lines",
@@ -316,6 +320,8 @@ LOAD_PARSE_CSV_SQL = (
     f"(SELECT file_name FROM {_PARSE_ROWS_SQL} b WHERE reason IS NOT NULL)"
 )
 
+GOOD_PARSE_LINES_SQL = f"SELECT {_TYPED_PARSE} FROM {_PARSE_ROWS_SQL} WHERE reason IS NULL"
+
 QUARANTINE_CSV_LINES_SQL = f"SELECT file_name, line_no, line, reason FROM {_PARSE_ROWS_SQL} WHERE reason IS NOT NULL"
 
 SCAN_ROSTER_CSV_SQL = (
