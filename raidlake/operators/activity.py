@@ -132,6 +132,26 @@ def weekly_retention_df(parses: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_week").select("cohort_week", "week_offset", "characters", "cohort_size")
 
 
+def boss_clear_rate_by_week_df(parses: DataFrame, roster: DataFrame) -> DataFrame:
+    """Share of cleared reports per boss and week of play, among reports with a known result.
+
+    Both tables shrink to one row per report (and boss and week) before they are joined.
+    """
+    results = roster.where(_not_null("report_id", "encounter_status")).groupBy("report_id").agg(
+        F.bool_or(F.col("encounter_status") == 1).alias("cleared")
+    )
+    fought = parses.where(_not_null("unique_id", "boss_encounter", "parse_ts")).select(
+        F.col("unique_id").alias("report_id"), "boss_encounter", F.to_date(F.date_trunc("week", "parse_ts")).alias("week")
+    )
+    return (
+        fought.distinct()
+        .join(results, "report_id")
+        .groupBy("boss_encounter", "week")
+        .agg(F.count("*").alias("reports"), F.count_if("cleared").alias("cleared"))
+        .withColumn("clear_rate", F.col("cleared") / F.col("reports"))
+    )
+
+
 def staging_lag_profile_df(parses: DataFrame) -> DataFrame:
     lag = F.datediff("insert_date", day_of("parse_ts")).cast("int")
     return parses.groupBy("insert_date", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("rows"))
@@ -278,6 +298,10 @@ def late_staging_by_boss(spark: SparkSession, folder: str) -> DataFrame:
     return late_staging_by_boss_df(tables.parse_log(spark, folder))
 
 
+def boss_clear_rate_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return boss_clear_rate_by_week_df(tables.parse_log(spark, folder), tables.party_roster(spark, folder))
+
+
 def class_dps_by_boss(spark: SparkSession, folder: str) -> DataFrame:
     return class_dps_by_boss_df(tables.parse_log(spark, folder), tables.party_roster(spark, folder))
 
@@ -406,3 +430,15 @@ SELECT boss_encounter, CAST(date_trunc('week', insert_date) AS DATE) AS week, co
        count(*) FILTER (WHERE insert_date - CAST(parse_ts AS DATE) > 2) / count(*) AS late_share
 FROM parse_log WHERE boss_encounter IS NOT NULL AND parse_ts IS NOT NULL GROUP BY 1, 2
 """
+
+BOSS_CLEAR_RATE_BY_WEEK_SQL = """
+WITH r AS (
+  SELECT report_id, max(CASE WHEN encounter_status = 1 THEN 1 ELSE 0 END) AS cleared FROM party_roster
+  WHERE report_id IS NOT NULL AND encounter_status IS NOT NULL GROUP BY 1
+), f AS (
+  SELECT DISTINCT unique_id, boss_encounter, CAST(date_trunc('week', parse_ts) AS DATE) AS week FROM parse_log
+  WHERE boss_encounter IS NOT NULL
+)
+SELECT boss_encounter, week, count(*) AS reports, sum(cleared) AS cleared, sum(cleared) / count(*) AS clear_rate
+FROM f JOIN r ON r.report_id = f.unique_id WHERE week IS NOT NULL GROUP BY 1, 2
+"""

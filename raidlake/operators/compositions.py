@@ -68,18 +68,56 @@ def composition_coverage_df(parties: DataFrame, catalog: DataFrame, role_spots=R
     )
 
 
-def composition_clear_rate_df(roster: DataFrame) -> DataFrame:
-    """Clear rate per composition over every report's latest complete fetch."""
+def fetched_parties(roster: DataFrame) -> DataFrame:
+    """The complete parties of every report's latest fetch, cleared (``_status`` 1) or not."""
     status = F.max("encounter_status").alias("_status")
     cells = pivot_spots(drop_incomplete(roster), ["report_id", "query_date"], facts=[status])
-    latest = latest_fetch(cells, spots=SPOT_COLUMNS + ["_status"])
-    full = complete_parties(latest)
-    return full.groupBy(composition().alias("composition")).agg(
+    return complete_parties(latest_fetch(cells, spots=SPOT_COLUMNS + ["_status"]))
+
+
+def composition_clear_rate_df(roster: DataFrame) -> DataFrame:
+    """Clear rate per composition over every report's latest complete fetch."""
+    return fetched_parties(roster).groupBy(composition().alias("composition")).agg(
         F.count(F.lit(1)).alias("parties"),
         F.sum((F.col("_status") == 1).cast("bigint")).alias("cleared"),
     ).withColumn("clear_rate", F.col("cleared") / F.col("parties"))
 
 
+def class_swap_effect_df(roster: DataFrame) -> DataFrame:
+    """Clear rates of two classes in parties that are otherwise equal.
+
+    Parties are counted per composition first. Each composition is then listed under its
+    rests, the seven classes left when one class is taken out, so compositions that
+    differ in one member meet by an equi-join key and no two parties are ever compared. A
+    rest meets each class at most once, so its list is no longer than the class catalog.
+
+    Rates are weighted over the rests by n_a * n_b / (n_a + n_b), which favours rests on
+    which both classes were played often.
+    """
+    classes = F.array_sort(F.array(*SPOT_COLUMNS)).alias("classes")
+    counted = fetched_parties(roster).groupBy(classes).agg(
+        F.count("*").alias("n"), F.count_if(F.col("_status") == 1).alias("cleared")
+    )
+    taken = F.transform(F.array_distinct("classes"), lambda one: F.struct(one.alias("class_id"), F.array_position("classes", one).cast("int").alias("at")))
+    rests = counted.select("*", F.inline(taken)).select(
+        F.concat(F.slice("classes", 1, F.col("at") - 1), F.slice("classes", F.col("at") + 1, len(SPOT_COLUMNS))).alias("rest"),
+        F.struct("class_id", "n", "cleared").alias("side"),
+    )
+    met = rests.groupBy("rest").agg(F.array_sort(F.collect_list("side")).alias("sides")).where(F.size("sides") > 1)
+    pairs = met.select("sides", F.posexplode("sides").alias("at", "a")).select(
+        "a", F.explode(F.slice("sides", F.col("at") + 2, F.size("sides"))).alias("b")
+    )
+    weight = F.col("a.n") * F.col("b.n") / (F.col("a.n") + F.col("b.n"))
+    rate = lambda side: F.sum(weight * F.col(f"{side}.cleared") / F.col(f"{side}.n")) / F.sum(weight)
+    return pairs.groupBy(F.col("a.class_id").alias("class_a"), F.col("b.class_id").alias("class_b")).agg(
+        F.count("*").alias("rests"),
+        F.sum("a.n").alias("parties_a"),
+        F.sum("b.n").alias("parties_b"),
+        rate("a").alias("clear_rate_a"),
+        rate("b").alias("clear_rate_b"),
+    )
+
+
 def class_pair_counts_df(parties: DataFrame, spots=SPOT_COLUMNS) -> DataFrame:
     """Class pairs sharing a party.
 
@@ -117,6 +155,10 @@ def composition_clear_rate(spark: SparkSession, folder: str) -> DataFrame:
     return composition_clear_rate_df(tables.party_roster(spark, folder))
 
 
+def class_swap_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return class_swap_effect_df(tables.party_roster(spark, folder))
+
+
 def class_pair_counts(spark: SparkSession, folder: str, ds=DEFAULT_RUN_DATE) -> DataFrame:
     return class_pair_counts_df(classify_parties_df(tables.party_roster(spark, folder), ds))
 
@@ -144,8 +186,8 @@ COMPOSITION_COVERAGE_SQL = (
     "ELSE (SELECT possible FROM poss WHERE poss.role = s.role) END AS BIGINT) AS possible FROM seen s"
 )
 
-COMPOSITION_CLEAR_RATE_SQL = """
-WITH k AS (SELECT * FROM party_roster WHERE report_id IS NOT NULL AND encounter_status IS NOT NULL
+_FETCHED_PARTIES = """
+k AS (SELECT * FROM party_roster WHERE report_id IS NOT NULL AND encounter_status IS NOT NULL
            AND character_id IS NOT NULL AND class_id IS NOT NULL AND class_role IS NOT NULL
            AND party_spot IS NOT NULL AND query_date IS NOT NULL),
 l AS (SELECT k.* FROM k JOIN (SELECT report_id, max(query_date) AS q FROM k GROUP BY 1) m
@@ -153,10 +195,27 @@ l AS (SELECT k.* FROM k JOIN (SELECT report_id, max(query_date) AS q FROM k GROU
 w AS (SELECT report_id, max(encounter_status) AS st,
   """ + ",\n  ".join(f"min(CASE WHEN party_spot = '{k}' THEN class_id END) AS spot_{k}" for k in range(1, 9)) + """
   FROM l GROUP BY report_id)
-SELECT """ + _SORTED8 + """ AS composition, count(*) AS parties, count(*) FILTER (WHERE st = 1) AS cleared,
+"""
+
+COMPOSITION_CLEAR_RATE_SQL = "WITH " + _FETCHED_PARTIES + "SELECT " + _SORTED8 + """ AS composition, count(*) AS parties, count(*) FILTER (WHERE st = 1) AS cleared,
        count(*) FILTER (WHERE st = 1) / count(*) AS clear_rate
 FROM w WHERE """ + _ALL8 + " GROUP BY 1"
 
+_LIST8 = "[" + ", ".join(f"spot_{k}" for k in range(1, 9)) + "]"
+
+CLASS_SWAP_EFFECT_SQL = "WITH " + _FETCHED_PARTIES + f""", p AS (
+  SELECT report_id, st, list_sort({_LIST8}) AS c FROM w WHERE {_ALL8}
+), r AS (
+  SELECT DISTINCT report_id, st, c[i] AS x, list_concat(c[:i - 1], c[i + 1:]) AS rest FROM p, range(1, 9) AS places(i)
+), g AS (
+  SELECT rest, x, count(*) AS n, count(*) FILTER (WHERE st = 1) / count(*) AS p FROM r GROUP BY 1, 2
+)
+SELECT a.x AS class_a, b.x AS class_b, count(*) AS rests, sum(a.n) AS parties_a, sum(b.n) AS parties_b,
+       sum(a.n * b.n / (a.n + b.n) * a.p) / sum(a.n * b.n / (a.n + b.n)) AS clear_rate_a,
+       sum(a.n * b.n / (a.n + b.n) * b.p) / sum(a.n * b.n / (a.n + b.n)) AS clear_rate_b
+FROM g a JOIN g b ON a.rest = b.rest AND a.x < b.x GROUP BY 1, 2
+"""
+
 CLASS_PAIR_COUNTS_SQL = (
     "WITH p AS (" + PARTIES_SQL + "), pr AS ("
     + " UNION ALL ".join(

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from raidlake.schemas import PARSE_COLUMNS
+from raidlake.operators.lineups import drop_incomplete, pivot_spots
+from raidlake.schemas import PARSE_COLUMNS, SPOT_COLUMNS, SPOT_VALUES
 from raidlake.sources import tables
 
 
@@ -66,6 +67,30 @@ def character_class_history_df(roster: DataFrame) -> DataFrame:
     )
 
 
+def report_lineup_changes_df(roster: DataFrame) -> DataFrame:
+    """Every fetch of a report's line-up beside the fetch before it, and the spots that differ.
+
+    A report has few fetches, so each window holds a handful of pivoted rows.
+    """
+    fetches = pivot_spots(drop_incomplete(roster), ["report_id", "query_date"])
+    before = Window.partitionBy("report_id").orderBy("query_date")
+    previous = F.lag(F.struct("query_date", *SPOT_COLUMNS)).over(before)
+    differs = [
+        F.when(~F.col(spot).eqNullSafe(F.col(f"previous.{spot}")), F.lit(number)) for spot, number in zip(SPOT_COLUMNS, SPOT_VALUES)
+    ]
+    return fetches.withColumn("previous", previous).select(
+        "report_id",
+        "query_date",
+        *SPOT_COLUMNS,
+        *[F.col(f"previous.{name}").alias(f"previous_{name}") for name in ["query_date", *SPOT_COLUMNS]],
+        F.when(F.col("previous").isNotNull(), F.array_join(F.array_compact(F.array(*differs)), ",")).alias("changed_spots"),
+    )
+
+
+def report_lineup_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return report_lineup_changes_df(tables.party_roster(spark, folder))
+
+
 def asof_roster_class(spark: SparkSession, folder: str) -> DataFrame:
     return asof_roster_class_df(tables.parse_log(spark, folder), tables.party_roster(spark, folder))
 
@@ -92,3 +117,21 @@ s AS (SELECT * FROM (SELECT *, lag(class_id) OVER (PARTITION BY character_id ORD
 SELECT character_id, class_id, query_date AS valid_from,
        lead(query_date) OVER (PARTITION BY character_id ORDER BY query_date) AS valid_to FROM s
 """
+
+_SPOTS = [f"spot_{k}" for k in range(1, 9)]
+
+REPORT_LINEUP_CHANGES_SQL = """
+WITH f AS (
+  SELECT report_id, query_date, """ + ", ".join(
+    f"min(CASE WHEN party_spot = '{spot[-1]}' THEN class_id END) AS {spot}" for spot in _SPOTS
+) + """
+  FROM party_roster WHERE report_id IS NOT NULL AND encounter_status IS NOT NULL AND character_id IS NOT NULL
+    AND class_id IS NOT NULL AND class_role IS NOT NULL AND party_spot IS NOT NULL AND query_date IS NOT NULL
+  GROUP BY 1, 2
+), n AS (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY query_date) AS i FROM f)
+SELECT n.* EXCLUDE (i), b.query_date AS previous_query_date, """ + ", ".join(f"b.{spot} AS previous_{spot}" for spot in _SPOTS) + """,
+  CASE WHEN b.i IS NOT NULL THEN array_to_string(list_filter([""" + ", ".join(
+    f"CASE WHEN n.{spot} IS DISTINCT FROM b.{spot} THEN '{spot[-1]}' END" for spot in _SPOTS
+) + """], lambda x: x IS NOT NULL), ',') END AS changed_spots
+FROM n LEFT JOIN n b ON b.report_id = n.report_id AND b.i = n.i - 1
+"""
