@@ -223,17 +223,18 @@ def site_rates(sums: DataFrame, levels: int = len(LEVELS)) -> DataFrame:
     is read several times, so store it first; it has one row per group.
     """
     total = sums.agg(F.sum("n").alias("n"), *[F.sum(f"{t}_sum").alias(t) for t in TARGETS]).first()
-    rates = sums.sparkSession.range(1).select(
-        *[F.lit(((total[t] or 0.0) + 1) / ((total["n"] or 0) + 10)).alias(f"{t}_rate") for t in TARGETS]
-    )
+    corpus = {f"{t}_above": F.lit(((total[t] or 0.0) + 1) / ((total["n"] or 0) + 10)) for t in TARGETS}
+    rates = None
     for depth in range(1, levels + 1):
         keys = [f"site_{number}" for number in range(depth)]
         groups = sums.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.sum(f"{t}_sum").alias(f"{t}_sum") for t in TARGETS])
-        above = rates.select(
-            *[F.col(key).alias(f"above_{key}") for key in keys[:-1]], *[F.col(f"{t}_rate").alias(f"{t}_above") for t in TARGETS]
-        )
-        same = [F.col(key).eqNullSafe(F.col(f"above_{key}")) for key in keys[:-1]] or F.lit(True)
-        groups = groups.join(above, same)
+        if rates is None:
+            groups = groups.withColumns(corpus)
+        else:
+            above = rates.select(
+                *[F.col(key).alias(f"above_{key}") for key in keys[:-1]], *[F.col(f"{t}_rate").alias(f"{t}_above") for t in TARGETS]
+            )
+            groups = groups.join(above, [F.col(key).eqNullSafe(F.col(f"above_{key}")) for key in keys[:-1]])
         trust = trust_in_rate_above(groups)
         rate = lambda t: (F.col(f"{t}_sum") + trust[t] * F.col(f"{t}_above")) / (F.col("n") + trust[t])
         rates = groups.select(*keys, *[rate(t).alias(f"{t}_rate") for t in TARGETS])

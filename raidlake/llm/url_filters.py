@@ -71,11 +71,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     places = pages.select("host", "path").distinct()
     asked = places.select("host", "path", F.explode(F.array(*expressions) if shapes else F.array().cast("array<string>")).alias("digest"))
     asked, rules = asked.select("*", short), rules.select(F.col("digest").alias("full"), "found", short)
-    judged = (
-        asked.join(rules, (asked["short"] == rules["short"]) & (asked["digest"] == rules["full"]))
-        .groupBy("host", "path")
-        .agg(F.max("found").alias("found"))
-    )
+    # The short hash alone brings expressions and rules together; the digest confirms them.
+    confirmed = F.when(F.col("digest") == F.col("full"), F.col("found"))
+    judged = asked.join(rules, "short").groupBy("host", "path").agg(F.max(confirmed).alias("found"))
     return pages.join(judged, ["host", "path"], "left").select(
         *[pages[name] for name in pages.columns],
         F.col("found.rule").alias("rule"),

@@ -143,6 +143,33 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_filters.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+@pytest.mark.parametrize("digits", [1, url_filters.SHORT_HASH])
+def test_url_rules_equal_a_search_of_all_rules(spark, monkeypatch, digits):
+    """With a hash of one digit most expressions meet rules that only the digest tells apart."""
+    monkeypatch.setattr(url_filters, "SHORT_HASH", digits)
+    chance = random.Random(12)
+    host = lambda: ".".join(chance.choice(["a", "b", "c.d", "E"]) for _ in range(chance.randint(1, 3)))
+    path = lambda: "".join(chance.choice(["/", "x", "y/", "é"]) for _ in range(chance.randint(0, 3)))
+    rules = {(host().lower(), path()): chance.choice(["allow", "block"]) for _ in range(40)}
+    urls = [chance.choice(["http://", "", "s://"]) + host() + "/" + path() + chance.choice(["", "?q/", "#/"]) for _ in range(600)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = spark.createDataFrame([(*place, verdict) for place, verdict in rules.items()], "host string, path string, verdict string")
+    n_ruled = 0
+    for r in url_filters.judge_urls(pages, table).collect():
+        after = urls[r.page_id].partition("://")[2]
+        own_host = re.match("[^/?#]*", after)[0]
+        own_path = re.match("[^?#]*", after[len(own_host) :])[0]
+        own_host = own_host.lower()
+        assert (r.host, r.path) == (own_host, own_path)
+        fitting = [
+            (len(h) + len(p), len(h), verdict == "block", h + p, verdict) for (h, p), verdict in rules.items()
+            if (own_host == h or own_host.endswith("." + h)) and own_path.startswith(p)
+        ]
+        assert (r.rule, r.verdict) == (max(fitting)[3:] if fitting else (None, "allow"))
+        n_ruled += bool(fitting)
+    assert n_ruled > 100
+
+
 def test_quality_on_held_out_documents(spark):
     """Made-up texts: junk shouts, toxic ones hold one of a few words."""
     chance = random.Random(9)
@@ -168,6 +195,20 @@ def test_quality_on_held_out_documents(spark):
     assert unlabelled.count() > 0
 
 
+def recall_at_20(numbers: np.ndarray, found) -> float:
+    """Share of the 20 nearest rows of ``numbers`` found; every query has 20 rows."""
+    lists: dict[int, list] = {}
+    for r in found.collect():
+        lists.setdefault(r.query_id, []).append(r.vec_id)
+    recall = []
+    for query, ids in lists.items():
+        assert len(set(ids)) == 20 and query not in ids
+        scores = (numbers * numbers[query]).sum(axis=1)
+        scores[query] = -np.inf
+        recall.append(len(set(ids) & set(np.lexsort((np.arange(len(numbers)), -scores))[:20].tolist())) / 20)
+    return float(np.mean(recall))
+
+
 def test_neighbours(spark):
     numbers = np.random.default_rng(2).normal(size=(3000, 16))
     numbers /= np.linalg.norm(numbers, axis=1, keepdims=True)
@@ -185,5 +226,9 @@ def test_neighbours(spark):
         recall.append(len(set(found[query]) & set(np.lexsort((np.arange(3000), -scores))[:20].tolist())) / 20)
     assert np.mean(recall) >= 0.9
     assert found[120] == list(range(100, 120))
+    for other in [numbers * np.random.default_rng(3).uniform(0.3, 3, (3000, 1)), 1 + 0.3 * numbers]:  # of mixed length; one way
+        others = neighbours.usable(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(other)], "vec_id long, embedding array<double>"))
+        assert recall_at_20(other, neighbours.nearest(others, others.where("vec_id % 20 = 0"))) >= 0.9
+    assert recall_at_20(numbers, neighbours.nearest(vectors, vectors.where("vec_id % 200 = 0"), visited=1)) > 0.97
     few = vectors.where("vec_id < 5")
     assert len(neighbours.nearest(few, few.where("vec_id = 0")).collect()) == 4
