@@ -34,7 +34,7 @@ SAMPLE = 10_000  # vectors that the mean and the pivots are taken from, at most
 ORDERED = 64  # nearest pivots that represent a vector
 POSTED = 4  # files that hold a vector
 RERANKED = 0.5  # share of the vectors found in a block that get exact products
-LEAST_RERANKED = 500
+LEAST_RERANKED = 100
 BLOCK = 10_000  # vectors of one file, and queries that visit it, in one task
 
 
@@ -154,7 +154,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, vis
         order = pivots.order_of_queries(numbers)
         met = np.cumsum(sizes[order], axis=1)
         n_files = (met < min(share, 1) * sizes.sum()).sum(axis=1) + 1
-        return order[:, : n_files.max()], n_files
+        return order[:, : max(n_files.max(), 2 * ORDERED)], n_files
 
     asked = stored(with_orders(queries, kind, visit), "queries")
     blocks = np.column_stack([np.arange(n_pivots), 1 + sizes // BLOCK, 1 + file_sizes(asked, n_pivots) // BLOCK])
@@ -163,8 +163,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, vis
     def deal(rows: DataFrame, own: str, other: str):
         own_part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int").alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
-        rows = rows.select("vec_id", "pivots", "vector", F.explode("files").alias("file"), F.size("files").alias("n_files"))
-        return rows.join(dealt, "file").select("file", "vec_id", "pivots", "vector", "n_files", own_part, copies).groupBy(
+        rows = rows.select("vec_id", "pivots", "vector", F.explode("files").alias("file"))
+        return rows.join(dealt, "file").select("file", "vec_id", "pivots", "vector", own_part, copies).groupBy(
             "file", "part", "query_part"
         )
 
@@ -174,18 +174,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, vis
             posted, file = posted.sort_by("vec_id"), key[0].as_py()
             ids, orders = posted["vec_id"].to_numpy(), matrix(posted["pivots"], "<i4")
             numbers = matrix(posted["vector"], kind).astype(np.float64)
-            places = np.arange(orders.shape[1])
+            places = np.arange(orders.shape[1], dtype=np.int32)
             visitors = zip(
-                asked["vec_id"].to_numpy(), asked["n_files"].to_numpy(), asked["pivots"].to_pylist(),
-                matrix(asked["vector"], kind).astype(np.float64),
+                asked["vec_id"].to_numpy(), asked["pivots"].to_pylist(), matrix(asked["vector"], kind).astype(np.float64)
             )
-            for query, n_files, order, vector in visitors:
-                rank = np.full(n_pivots, n_files)
-                rank[np.frombuffer(order, "<i4")[:n_files]] = np.arange(n_files)
+            for query, order, vector in visitors:
+                order = np.frombuffer(order, "<i4")
+                rank = np.full(n_pivots, len(order), np.int32)
+                rank[order] = np.arange(len(order))
                 ranks = rank[orders]
                 # A pair that shares several files meets in the one nearest to the query.
                 here = np.flatnonzero((ranks[:, :POSTED].min(axis=1) == rank[file]) & (ids != query))
-                footrule = np.abs(ranks[here] - places).sum(axis=1)
+                footrule = np.abs(ranks[here] - places).sum(axis=1, dtype=np.int32)
                 keep = max(LEAST_RERANKED, int(len(here) * RERANKED))
                 here = here[np.argsort(footrule, kind="stable")[:keep]]
                 # Summed row by row, so equal vectors get equal scores.
