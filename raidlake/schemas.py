@@ -65,6 +65,16 @@ ROSTER_CSV_SCHEMA = T.StructType(
 )
 ROSTER_SCHEMA = T.StructType(ROSTER_CSV_SCHEMA.fields + [T.StructField("insert_date", T.DateType())])
 
+# Text lines of landed files, stored by the day that the file's path names.
+LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 # The eight party spots as they appear in the roster, and their output columns.
 SPOT_VALUES = ["1", "2", "3", "4", "5", "6", "7", "8"]
 SPOT_COLUMNS = [f"spot_{k}" for k in SPOT_VALUES]
