@@ -203,12 +203,17 @@ def first_clear_per_character_df(parses: DataFrame, roster: DataFrame) -> DataFr
     )
 
 
-def class_dps_by_boss_df(parses: DataFrame, roster: DataFrame) -> DataFrame:
-    classes = (
+def played_classes(roster: DataFrame) -> DataFrame:
+    """The class (the smallest of several) of each character per report and landing day."""
+    return (
         roster.where(_not_null("report_id", "character_id", "class_id"))
         .groupBy("report_id", "character_id", "insert_date")
         .agg(F.min("class_id").alias("class_id"))
     )
+
+
+def class_dps_by_boss_df(parses: DataFrame, roster: DataFrame) -> DataFrame:
+    classes = played_classes(roster)
     # Exact per-key sums and counts before the join: the join sees one row per
     # (report, character, day, boss) instead of every parse row.
     keyed = (
