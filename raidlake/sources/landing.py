@@ -19,7 +19,6 @@ never handled by a single task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,6 +175,17 @@ def create_parse_table(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(PARSE_TABLE_DDL.format(name=name, location=location))
 
 
+def typed_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """``parse_export_rows`` written to the shared work folder and read back.
+
+    Loads read these rows twice. Stored, they are split only once, take no executor
+    memory and outlive the executors that typed them.
+    """
+    rows, path = parse_export_rows(lines), work_folder(spark, "typed_lines")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def load_parse_files(spark: SparkSession, lines: DataFrame, table: str, location: str) -> DataFrame:
     """Append the parse export files that hold no bad line; reject the others whole.
 
@@ -184,19 +194,11 @@ def load_parse_files(spark: SparkSession, lines: DataFrame, table: str, location
     job fails, nothing.
     """
     create_parse_table(spark, table, location)
-    # The typed lines feed both the per-file verdict and the accepted rows; they are
-    # persisted so the field split runs once (a lost block is recomputed from the
-    # same lines with the same result).
-    rows = parse_export_rows(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # The verdict is an aggregate over the typed rows: a filter on ``reason``
-        # would be pushed below the projection and re-evaluate the split per reference.
-        verdicts = rows.groupBy("file_name").agg(F.max(F.col("reason").isNotNull()).alias("_rejected"))
-        good_files = verdicts.where(~F.col("_rejected")).select("file_name")
-        accepted = rows.join(good_files, "file_name", "left_semi")
-        accepted.select("file_name", *PARSE_DATA_COLUMNS).write.insertInto(table)
-    finally:
-        rows.unpersist()
+    rows = typed_lines(spark, lines)
+    verdicts = rows.groupBy("file_name").agg(F.max(F.col("reason").isNotNull()).alias("_rejected"))
+    good_files = verdicts.where(~F.col("_rejected")).select("file_name")
+    accepted = rows.join(good_files, "file_name", "left_semi")
+    accepted.select("file_name", *PARSE_DATA_COLUMNS).write.insertInto(table)
     return spark.table(table)
 
 
@@ -206,14 +208,9 @@ def quarantine_parse_lines(
     """Append good lines to the parse table and bad lines, with reasons, to a quarantine table."""
     create_parse_table(spark, table, location)
     spark.sql(QUARANTINE_TABLE_DDL.format(name=quarantine, location=quarantine_location))
-    rows = parse_export_rows(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows.where(F.col("reason").isNull()).select("file_name", *PARSE_DATA_COLUMNS).write.insertInto(table)
-        rows.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
-        ).write.insertInto(quarantine)
-    finally:
-        rows.unpersist()
+    rows = typed_lines(spark, lines)
+    rows.where(F.col("reason").isNull()).select("file_name", *PARSE_DATA_COLUMNS).write.insertInto(table)
+    rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.insertInto(quarantine)
     return spark.table(quarantine)
 
 

@@ -70,5 +70,6 @@ def same_rows(left, right, rel=1e-9, abs_tol=1e-6):
 
 def assert_matches_sql(df, folder, sql):
     con = duck(folder)
+    assert df.columns == [column[0] for column in con.execute(sql).description]
     ok, message = same_rows(rows_of_spark(df), rows_of_sql(con, sql))
     assert ok, message
