@@ -24,11 +24,16 @@ DPS = {"a": "10.000", "b": "5.000", "c": "20.000", "d": "7.000", "e": "1.000"}
 DAYS = {D1: "aab", D2: "ac", D3: "de"}
 
 
-def replay(spark, run, read):
-    root = work_folder(spark, "stream-test")
+def land(spark, root):
     for day, names in DAYS.items():
         rows = [parse_row("R", 1, DPS[n], day, character_id=n, parse_ts=TIMES[n]) for n in names]
         lake.land_partition(parses_df(spark, rows).repartition(3), f"{root}/source", day)
+        yield day
+
+
+def replay(spark, run, read):
+    root = work_folder(spark, "stream-test")
+    for _ in land(spark, root):
         run(spark, f"{root}/source", f"{root}/sink", f"{root}/checkpoint")
     run(spark, f"{root}/source", f"{root}/sink", f"{root}/checkpoint")  # nothing new, nothing changes
     return sorted(map(tuple, read(spark, f"{root}/sink").collect()))
@@ -39,12 +44,36 @@ BOARD = ["c", "a", "d", "b", "e"]
 FIRST = {"a": D1, "b": D1, "c": D2, "d": D3, "e": D3}
 
 
-@pytest.mark.parametrize("name, expected", [
+EXPECTED = [
     ("staging_totals", [(D1, 3, Decimal(25), 3), (D2, 2, Decimal(30), 2), (D3, 2, Decimal(8), 2)]),
     ("report_totals", [("R", 5, Decimal(43), 5, D3)]),
     ("hourly_dps", [(hour, rows, Decimal(dps)) for hour, rows, dps in HOURS]),
     ("distinct_records", [("Z0", "B0", n, 1, TIMES[n], Decimal(DPS[n]), "R", "s1", FIRST[n]) for n in "abcde"]),
     ("live_leaderboard", [("B0", i, n, Decimal(DPS[n]), "R", TIMES[n]) for i, n in enumerate(BOARD, 1)]),
-])
+]
+
+
+@pytest.mark.parametrize("name, expected", EXPECTED)
 def test_days_in_several_files(spark, name, expected):
     assert replay(spark, getattr(streams, f"run_{name}"), getattr(streams, f"read_{name}")) == expected
+
+
+@pytest.mark.parametrize("name, expected", EXPECTED)
+def test_one_run_over_all_days(spark, name, expected):
+    """The job stays up while days land, and a later start adds nothing."""
+    root = work_folder(spark, "stream-test")
+    spark.sparkContext._jvm.java.io.File(f"{root}/source").mkdirs()
+    paths = [f"{root}/{part}" for part in ("source", "sink", "checkpoint")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def landed():
+        for day in land(spark, f"{root}/aside"):
+            folder = f"insert_date={day}"
+            move = spark.sparkContext._jvm.java.io.File
+            assert move(f"{root}/aside/source/{folder}").renameTo(move(f"{paths[0]}/{folder}"))
+            yield day
+
+    getattr(streams, f"run_{name}")(spark, *paths, landed())
+    getattr(streams, f"run_{name}")(spark, *paths)
+    assert sorted(map(tuple, getattr(streams, f"read_{name}")(spark, paths[1]).collect())) == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
