@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raidlake.session import checkpoint_root
+from raidlake.session import stored
 
 SLICE = "_slice"
 
@@ -26,13 +26,12 @@ def _sliced(df: DataFrame, columns: Sequence[str], num_slices: int | None) -> Da
 
     The slice assignment is read by two branches of the plan (work inside the slice,
     and the per-slice totals). Range bounds come from sampling, so two separate runs
-    of the exchange could cut the data differently; checkpointing the assignment to
+    of the exchange could cut the data differently; storing the assignment in
     the shared checkpoint folder makes both branches see the same slices, survives
     lost executors and cuts the lineage.
     """
-    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(_slices(df, num_slices), *columns).withColumn(SLICE, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    return stored(ranged, "slices")
 
 
 def _slices(df: DataFrame, num_slices: int | None) -> int:

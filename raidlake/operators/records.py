@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from raidlake.functions.ordered import exact_quantiles, value_ranks
 from raidlake.schemas import PARSE_COLUMNS, PARSE_DATA_COLUMNS, PARSE_TEXT_LIMITS, ZONE_CODES
-from raidlake.session import checkpoint_root
+from raidlake.session import stored
 from raidlake.sources import tables
 
 BROADCAST_ROWS = 100_000  # rows of two short columns, a few MB
@@ -114,8 +114,7 @@ def dps_share_in_fight_df(parses: DataFrame) -> DataFrame:
 
 
 def parse_rank_within_boss_df(parses: DataFrame) -> DataFrame:
-    checkpoint_root(parses.sparkSession)
-    records = ranked_dps_records(distinct_records(parses)).checkpoint()  # read by both sides of the join
+    records = stored(ranked_dps_records(distinct_records(parses)), "records")  # read by both sides of the join
     ranks = value_ranks(records, ["boss_encounter"], "dps")
     pct = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(
         F.col("below").cast("double") / (F.col("n") - 1).cast("double")
@@ -137,9 +136,8 @@ def outlier_parses_df(parses: DataFrame, factor: float = 5.0) -> DataFrame:
     are shuffled a second time. The medians are broadcast if they are few.
     """
     records = ranked_dps_records(distinct_records(parses))
-    medians = exact_quantiles(records, ["boss_encounter"], "dps", {"median_dps": 0.5}).select(
-        "boss_encounter", "median_dps"
-    ).checkpoint()
+    medians = exact_quantiles(records, ["boss_encounter"], "dps", {"median_dps": 0.5})
+    medians = stored(medians.select("boss_encounter", "median_dps"), "medians")
     if medians.count() <= BROADCAST_ROWS:
         medians = F.broadcast(medians)
     flagged = ranked_dps_records(parses).join(medians, "boss_encounter").where(

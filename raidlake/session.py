@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew-join
 # splitting, broadcast only when the measured side is small), UTC session time,
@@ -82,3 +82,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/raidlake/{job}/{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` computed once and read back from Parquet under the shared checkpoint folder.
+
+    Like a checkpoint it cuts the lineage and survives lost executors, but it runs the job once
+    and takes a fraction of the space.
+    """
+    path = work_folder(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from raidlake.functions.ordered import exact_quantiles, sessions, value_ranks
+from raidlake.session import stored
 
 
 def _values(seed, groups=3, n=400):
@@ -78,3 +79,15 @@ def test_sessions_match_brute_force(spark, slices):
         ("edge", base, base + dt.timedelta(minutes=60), 2),
         ("edge", base + dt.timedelta(minutes=121), base + dt.timedelta(minutes=121), 1),
     ]
+
+
+def test_stored_rows_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return (row.id,)
+
+    rows = spark.range(10).rdd.map(count).toDF("id bigint")
+    assert sorted(row.id for row in stored(rows, "test").collect()) == list(range(10))
+    assert seen.value == 10
