@@ -6,10 +6,11 @@ once. A fight is a distinct (unique_id, boss_encounter, parse_ts), since all row
 one fight share its start time.
 
 Scale notes: deduplication shuffles on all eight columns, which spreads even a hot
-boss or character evenly. Per-boss rankings use Spark's window group limit, which
-keeps only the top rows of each boss inside every map task before the shuffle, and
-exact ranks and quantiles use the range-sliced helpers in ``functions.ordered``, so
-no boss is ever sorted whole in one task.
+boss or character evenly, into parts that do not grow with the table. Per-boss
+rankings use Spark's window group limit, which keeps only the top rows of each boss
+inside every map task before the shuffle, and exact ranks and quantiles use the
+range-sliced helpers in ``functions.ordered``, so no boss is ever sorted whole in
+one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raidlake.functions.ordered import exact_quantiles, value_ranks
+from raidlake.functions.parts import equal_together
 from raidlake.schemas import PARSE_COLUMNS, PARSE_DATA_COLUMNS, PARSE_TEXT_LIMITS, ZONE_CODES
 from raidlake.session import stored
 from raidlake.sources import tables
@@ -52,7 +54,7 @@ def ranked_dps_records(records: DataFrame) -> DataFrame:
 
 
 def dedupe_parse_log_df(parses: DataFrame) -> DataFrame:
-    return parses.groupBy(*PARSE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return equal_together(parses, *PARSE_COLUMNS).groupBy(*PARSE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def restaged_records_df(parses: DataFrame) -> DataFrame:
