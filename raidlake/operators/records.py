@@ -40,7 +40,7 @@ def leaderboard_order():
 
 def distinct_records(parses: DataFrame) -> DataFrame:
     """The eight data columns, each distinct combination once (NULLs equal)."""
-    return parses.select(*PARSE_DATA_COLUMNS).distinct()
+    return equal_together(parses, *PARSE_DATA_COLUMNS).select(*PARSE_DATA_COLUMNS).distinct()
 
 
 def fight_records(records: DataFrame) -> DataFrame:

@@ -30,3 +30,8 @@ def test_copies_are_counted_in_small_parts(parses):
     found = records.dedupe_parse_log_df(parses)
     assert sum(sizes(found)) == 400 and max(sizes(found)) < 40
     assert found.where("copies = 2").count() == 400
+
+
+def test_records_are_told_apart_in_small_parts(parses):
+    found = records.distinct_records(parses)
+    assert sum(sizes(found)) == 400 and max(sizes(found)) < 40
