@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from raidlake.functions.parts import part_count
 from raidlake.session import stored
 
 SLICE = "_slice"
@@ -121,8 +122,11 @@ def sessions(
     ``gap_seconds`` after the previous one (exactly the gap stays in the session).
     Returns one row per session: key, session_start, session_end and events.
     """
-    points = df.select(key, ts).where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
-    ranged = _sliced(points, [key, ts], num_slices)
+    parts = part_count(df)
+    points = df.select(key, ts).where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    points = points.repartition(parts, key, ts).distinct()
+    # Slices and what follows are dealt into as many parts, so a task's share stays the same.
+    ranged = _sliced(points, [key, ts], num_slices or parts).repartition(parts, key, SLICE)
     in_slice = Window.partitionBy(key, SLICE).orderBy(ts)
     local = ranged.withColumn("_prev", F.lag(ts).over(in_slice))
     bounds = ranged.groupBy(key, SLICE).agg(F.max(ts).alias("_last"))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from raidlake.functions import parts
+from raidlake.functions import ordered, parts
 from raidlake.operators import records
 from rows import parse_row, parses_df
 
@@ -35,3 +35,11 @@ def test_copies_are_counted_in_small_parts(parses):
 def test_records_are_told_apart_in_small_parts(parses):
     found = records.distinct_records(parses)
     assert sum(sizes(found)) == 400 and max(sizes(found)) < 40
+
+
+def test_sessions_are_found_in_small_slices(parses, monkeypatch):
+    slices = []
+    monkeypatch.setattr(ordered, "stored", lambda frame, job, write=ordered.stored: slices.append(write(frame, job)) or slices[-1])
+    found = ordered.sessions(parses, "character_id", "parse_ts", 3600).collect()
+    assert [tuple(row) for row in found] == [("C1", START, START + dt.timedelta(hours=399), 400)]
+    assert slices[0].groupBy(ordered.SLICE).count().agg(F.max("count")).first()[0] < 40
