@@ -93,7 +93,7 @@ def store_mended(mended: DataFrame, root: str) -> DataFrame:
     spark = mended.sparkSession
     mended.write.mode("overwrite").parquet(f"{root}/mended")  # worked out once for both tables
     mended = spark.read.parquet(f"{root}/mended")
-    lake.write_days(mended.drop("before"), f"{root}/roster", "insert_date")
+    lake.write_days(lake.gathered(mended.drop("before"), "insert_date"), f"{root}/roster", "insert_date")
     changed_values(mended).write.mode("overwrite").parquet(f"{root}/changes")
     return spark.read.schema(ROSTER_SCHEMA).parquet(f"{root}/roster")
 

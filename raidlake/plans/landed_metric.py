@@ -57,14 +57,14 @@ def load_landed_files(spark: SparkSession, lines: DataFrame, lake_root: str, met
     found = lines.select(day, kind.alias("kind")).distinct().collect()
 
     typed = landing.parse_export_rows(lines).withColumn("insert_date", landing.landing_day())
-    lake.write_days(typed, f"{lake_root}/raw/parse_lines", "insert_date")
+    lake.write_days(lake.gathered(typed, "insert_date"), f"{lake_root}/raw/parse_lines", "insert_date")
     landing.land_roster_reviews(lines, f"{lake_root}/raw/roster")
 
     days = sorted({row["day"] for row in found})
     of_days = F.col("insert_date").isin(days) if days else F.lit(False)
     good = parse_lines(spark, lake_root).where(of_days & F.col("reason").isNull())
     roster = spark.read.schema(ROSTER_SCHEMA).parquet(f"{lake_root}/raw/roster").where(of_days)
-    lake.write_days(conform(metric_by_day(good, roster), METRIC_TABLE_SCHEMA), metric_root, "day")
+    lake.write_days(lake.gathered(conform(metric_by_day(good, roster), METRIC_TABLE_SCHEMA), "day"), metric_root, "day")
     # A day whose parse lines have all turned bad has no metric any more.
     with_rows = {row[0] for row in good.select("insert_date").distinct().collect()}
     empty_days(spark, metric_root, [row["day"] for row in found if row["kind"] == "parses" and row["day"] not in with_rows])

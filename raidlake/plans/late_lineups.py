@@ -40,5 +40,5 @@ def complete_lineups(spark: SparkSession, roster: DataFrame, metric_root: str) -
         completed = stored.where(F.col("day").isin(days)).join(lineups, "report_id", "left").withColumns(spots)
         path = work_folder(spark, "completed_days")
         conform(completed, METRIC_TABLE_SCHEMA).write.parquet(path)
-        lake.write_days(spark.read.schema(METRIC_TABLE_SCHEMA).parquet(path), metric_root, "day")
+        lake.write_days(lake.gathered(spark.read.schema(METRIC_TABLE_SCHEMA).parquet(path), "day"), metric_root, "day")
     return read_metric_table(spark, metric_root)

@@ -57,8 +57,8 @@ def load_warehouse(
     judged = metric_days(metric)
     accepted = metric.join(judged.where(~F.col("refused")), "day", "left_semi")
     lake.stage_parse_days(parses, f"{lake_root}/stage/parses")
-    lake.write_days(lineups_by_day(roster), f"{lake_root}/stage/parties", "insert_date")
-    lake.write_days(conform(accepted, METRIC_TABLE_SCHEMA, METRIC_TEXT_LIMITS), f"{lake_root}/metric", "day")
+    lake.write_days(lake.gathered(lineups_by_day(roster), "insert_date"), f"{lake_root}/stage/parties", "insert_date")
+    lake.write_days(lake.gathered(conform(accepted, METRIC_TABLE_SCHEMA, METRIC_TEXT_LIMITS), "day"), f"{lake_root}/metric", "day")
     names = catalog.create_tables(spark, database, lake_root, recreate=True)
     for stored in ("staged_files", "parties", "party_metric"):
         catalog.refresh_partitions(spark, names[stored])
