@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidlake.schemas import PARSE_COLUMNS
-from raidlake.session import work_folder
+from raidlake.session import stored, work_folder
 from raidlake.sources import landing, tables
 from raidlake.sources.landing import GOOD_PARSE_LINES_SQL
 
@@ -46,6 +46,23 @@ def clean_records(parses: DataFrame) -> DataFrame:
     )
 
 
+# Size of the bitmap below: at most 4 MB of bits, and few false matches up to some millions of keys.
+KEY_BITS = 1 << 25
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` without most of those that equal none of ``keys`` in ``columns``.
+
+    Every task gets the hashes of all keys as one bitmap of bounded size. So the exact join that
+    follows shuffles little more than the rows that it keeps.
+    """
+    place = F.pmod(F.xxhash64(*columns), F.lit(KEY_BITS))
+    places = keys.select(place.alias("_place"))
+    bitmap = places.groupBy(F.shiftright("_place", 6).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, int(_place % 64)))").alias("_bits"))
+    found = (F.shiftright(place, 6) == F.col("_word")) & (F.getbit("_bits", (place % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(bitmap), found, "left_semi")
+
+
 def reconcile_staging(lines: DataFrame, parses: DataFrame) -> DataFrame:
     """Records that the landed files and the staged table hold a different number of times.
 
@@ -55,8 +72,10 @@ def reconcile_staging(lines: DataFrame, parses: DataFrame) -> DataFrame:
     lines = landing.parse_export_rows(lines).withColumn("insert_date", landing.landing_day())
     # Bad lines are told apart by a count, not by a filter, which would split each line again.
     landed = lines.groupBy(*PARSE_COLUMNS).agg(F.count_if(F.col("reason").isNull()).alias("landed")).where("landed > 0")
+    landed = stored(landed, "landed_rows")  # read three times below
     named = landed.where(F.col("unique_id").isNotNull()).select("insert_date", "unique_id").distinct()
-    staged = parses.join(named, ["insert_date", "unique_id"], "left_semi").groupBy(*PARSE_COLUMNS).agg(F.count("*").alias("staged"))
+    staged = possibly_among(parses, named, "insert_date", "unique_id")
+    staged = staged.join(named, ["insert_date", "unique_id"], "left_semi").groupBy(*PARSE_COLUMNS).agg(F.count("*").alias("staged"))
     both = landed.where(F.col("unique_id").isNotNull()).withColumn("staged", F.lit(0)).unionByName(staged.withColumn("landed", F.lit(0)))
     return (
         both.groupBy(*PARSE_COLUMNS)

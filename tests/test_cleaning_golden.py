@@ -89,3 +89,11 @@ def test_clear_rate_by_week(spark):
     roster = roster_df(spark, roster_rows([("R1", 0, "2026-03-02", ["A"]), ("R1", 1, "2026-03-03", ["A"]), ("R2", 0, "2026-03-02", ["A"])]))
     found = sorted(map(tuple, activity.boss_clear_rate_by_week_df(parses, roster).collect()))
     assert found == [("B0", dt.date(2026, 2, 23), 2, 1, 0.5), ("B0", dt.date(2026, 3, 2), 1, 1, 1.0)]
+
+
+def test_few_rows_of_other_reports_reach_the_join(spark):
+    rows = spark.range(-5000, 5000).selectExpr("if(id = 0, null, cast(id as string)) as unique_id", "date'2026-03-02' as insert_date")
+    keys = rows.where("unique_id between '1' and '1999'")
+    left = cleaning.possibly_among(rows, keys, "insert_date", "unique_id")
+    assert keys.exceptAll(left).count() == 0
+    assert left.count() < keys.count() + 50
