@@ -297,6 +297,20 @@ def read_distinct_records(spark: SparkSession, sink_root: str) -> DataFrame:
 LEADERBOARD_SCHEMA = T.StructType([*PARSE_DATA_SCHEMA.fields, T.StructField("rank", T.IntegerType())])
 
 
+def contenders(records: DataFrame, k: int) -> DataFrame:
+    """``records`` without most of those that cannot be among the ``k`` best distinct ones of their boss.
+
+    Each boss's records are dealt by hash into more than ``k`` groups. The best of different groups
+    are different records, so nothing below the k-th best of them can reach the board. Only these
+    few are combined; the records themselves are neither shuffled nor held.
+    """
+    group = F.pmod(F.xxhash64(*PARSE_DATA_COLUMNS), F.lit(8 * k)).alias("_group")
+    best = records.groupBy("boss_encounter", group).agg(F.max("dps").alias("_best"))
+    lowest = best.groupBy("boss_encounter").agg(F.get(F.sort_array(F.collect_list("_best"), asc=False), F.lit(k - 1)).alias("_lowest"))
+    within = F.col("_lowest").isNull() | (F.col("dps") >= F.col("_lowest"))
+    return records.join(F.broadcast(lowest), "boss_encounter").where(within).select(*PARSE_DATA_COLUMNS)
+
+
 def run_live_leaderboard(
     spark: SparkSession,
     source_root: str,
@@ -313,7 +327,7 @@ def run_live_leaderboard(
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
         previous = read_snapshot(batch.sparkSession, sink_root, PARSE_DATA_SCHEMA, before=batch_id)
-        rows = ranked_dps_records(batch).select(*PARSE_DATA_COLUMNS).unionByName(previous).distinct()
+        rows = contenders(ranked_dps_records(batch), k).unionByName(previous).distinct()
         board = top_per_group(rows, "boss_encounter", leaderboard_order(), k)
         write_snapshot(board.withColumn("rank", F.col("rank").cast("int")), batch_id, sink_root)
 

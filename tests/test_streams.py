@@ -77,3 +77,18 @@ def test_one_run_over_all_days(spark, name, expected):
     getattr(streams, f"run_{name}")(spark, *paths)
     assert sorted(map(tuple, getattr(streams, f"read_{name}")(spark, paths[1]).collect())) == expected
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+@pytest.mark.parametrize("k", [1, 10])
+def test_few_records_compete_for_the_board(spark, k):
+    """Of many records only those near the top are combined, with all their copies."""
+    rows = spark.range(20000).selectExpr(
+        "'Z' as zone", "concat('B', id % 2) as boss_encounter", "cast(id as string) as character_id", "1 as parse",
+        "timestamp_ntz'2026-03-01 20:00:00' as parse_ts", "cast(id div 4 as decimal(8,3)) as dps", "'R' as unique_id", "'s' as server",
+    )
+    left = streams.contenders(rows.union(rows), k)
+    best = streams.top_per_group(rows, "boss_encounter", streams.leaderboard_order(), k).drop("rank")
+    assert best.union(best).exceptAll(left).count() == 0
+    assert left.count() < 400
+    few = rows.limit(k)
+    assert streams.contenders(few, k + 1).count() == k
