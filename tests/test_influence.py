@@ -71,3 +71,34 @@ def test_latest_fetch_and_repeats(spark):
     expected = exact(parties)
     assert found.keys() == expected.keys()
     assert all(math.isclose(found[who], ratio, rel_tol=0.01) for who, ratio in expected.items())
+
+
+def test_circles_agree_within_few_jobs(spark):
+    """Made-up circles of ten play in parties of eight; "x" plays in many circles, "y" in two."""
+    parties = {}
+    for circle in range(12):
+        for fight in range(10):
+            members = [f"c{circle}-{(fight * 3 + i) % 10}" for i in range(7)]
+            guest = "x" if fight % 3 == 0 else "y" if circle < 2 else f"c{circle}-{(fight * 3 + 7) % 10}"
+            parties[f"R{circle}-{fight}"] = (int((circle * 7 + fight * fight) % 5 < 3), [*members, guest])
+    roster = roster_df(spark, rows_of(parties)).localCheckpoint()
+    context = spark.sparkContext
+    context.setJobGroup("circles", "effects of characters in circles")
+    try:
+        found = {row.character_id: row.odds_ratio for row in influence.clear_effects(roster).collect()}
+        assert len(context.statusTracker().getJobIdsForGroup("circles")) < 100
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    expected = exact(parties)
+    assert found.keys() == expected.keys()
+    assert all(math.isclose(found[who], ratio, rel_tol=0.01) for who, ratio in expected.items())
+
+
+def test_strangers_without_circles(spark):
+    """Parties of made-up characters who meet at random share no circle; the effects are right all the same."""
+    draw = np.random.default_rng(5)
+    parties = {f"R{i}": (int(draw.integers(2)), [f"c{j}" for j in draw.choice(60, 8, replace=False)]) for i in range(150)}
+    found = {row.character_id: row.odds_ratio for row in influence.clear_effects(roster_df(spark, rows_of(parties))).collect()}
+    expected = exact(parties)
+    assert found.keys() == expected.keys()
+    assert all(math.isclose(found[who], ratio, rel_tol=0.01) for who, ratio in expected.items())
