@@ -20,9 +20,9 @@ a restart rewrites its own folder with the same content, so the table is the sam
 however often it runs.
 
 - totals per staging day: streaming aggregation in complete mode (state: one row per day);
-- per-report totals counting each record once: ``dropDuplicates`` on the eight data
-  columns (state: one key per distinct record) feeding an aggregation per report. The last
-  staging day of a report needs no state: every batch adds its own, and the greatest counts;
+- per-report totals counting each record once: one aggregation per report, whose state is the
+  set of the report's distinct records. A day reads and writes the state of its own reports only,
+  once each and not once per record;
 - hourly dps windows: event-time windows with a 72-hour watermark; rows of a window
   that has ended at or before the watermark of the previous batch are dropped and
   the window's state is evicted;
@@ -36,7 +36,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -194,47 +194,43 @@ def read_staging_totals(spark: SparkSession, sink_root: str) -> DataFrame:
 
 # -------------------------------------------------------- per-report totals, records once
 
-REPORT_RECORDS_SCHEMA = "unique_id string, records bigint, party_dps decimal(18,3), party_score bigint"
-REPORT_DATES_SCHEMA = "unique_id string, last_insert_date date"
+REPORT_TOTALS_SCHEMA = (
+    "unique_id string, records bigint, party_dps decimal(18,3), party_score bigint, last_insert_date date"
+)
 
 
-def report_record_totals(stream: DataFrame) -> DataFrame:
-    records = stream.where(F.col("unique_id").isNotNull()).dropDuplicates(PARSE_DATA_COLUMNS)
-    return records.groupBy("unique_id").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("dps").alias("party_dps"), F.sum("parse").alias("party_score")
-    )
+def _total(records: Column, name: str, kind: str) -> Column:
+    """Sum of the values of field ``name`` that are not null, or null if there are none."""
+    values = F.filter(F.transform(records, lambda record: record[name]), lambda value: value.isNotNull())
+    total = F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: (so_far + value).cast(kind))
+    return F.when(F.size(values) > 0, total)
 
 
-def report_last_dates(rows: DataFrame) -> DataFrame:
-    rows = rows.where(F.col("unique_id").isNotNull())
-    return rows.groupBy("unique_id").agg(F.max("last_insert_date").alias("last_insert_date"))
+def report_totals(stream: DataFrame) -> DataFrame:
+    """Totals of each report's distinct records, which its state holds together."""
+    data = [name for name in PARSE_DATA_COLUMNS if name != "unique_id"]
+    reports = stream.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(
+        F.collect_set(F.struct(*data)).alias("seen"), F.max("insert_date").alias("last_insert_date")
+    )
+    seen = F.col("seen")
+    return reports.select(
+        "unique_id",
+        F.size(seen).cast("bigint").alias("records"),
+        _total(seen, "dps", "decimal(18,3)").alias("party_dps"),
+        _total(seen, "parse", "bigint").alias("party_score"),
+        "last_insert_date",
+    )
 
 
 def run_report_totals(
     spark: SparkSession, source_root: str, sink_root: str, checkpoint: str, days: Iterable | None = None
 ) -> None:
-    """Two queries over the same source: record totals (after deduplication) and the
-    latest staging day of any copy, side by side."""
-    stream = parse_stream(spark, source_root)
-
-    def write_dates(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.select("unique_id", F.col("insert_date").alias("last_insert_date"))
-        write_snapshot(report_last_dates(staged), batch_id, f"{sink_root}/dates")
-
-    records = report_record_totals(stream).writeStream.outputMode("update")
-    writers = {
-        f"{checkpoint}/records": records.foreachBatch(_versions_under(f"{sink_root}/records")),
-        f"{checkpoint}/dates": stream.select("unique_id", "insert_date").writeStream.foreachBatch(write_dates),
-    }
-    _run(spark, writers, days)
+    writer = report_totals(parse_stream(spark, source_root)).writeStream.outputMode("update")
+    _run(spark, {checkpoint: writer.foreachBatch(_versions_under(sink_root))}, days)
 
 
 def read_report_totals(spark: SparkSession, sink_root: str) -> DataFrame:
-    records = read_changes(spark, f"{sink_root}/records", REPORT_RECORDS_SCHEMA, "unique_id")
-    dates = report_last_dates(read_versions(spark, f"{sink_root}/dates", REPORT_DATES_SCHEMA))
-    return records.join(dates, "unique_id").select(
-        "unique_id", "records", "party_dps", "party_score", "last_insert_date"
-    )
+    return read_changes(spark, sink_root, REPORT_TOTALS_SCHEMA, "unique_id")
 
 
 # -------------------------------------------------------------------- hourly windows

@@ -92,3 +92,16 @@ def test_few_records_compete_for_the_board(spark, k):
     assert left.count() < 400
     few = rows.limit(k)
     assert streams.contenders(few, k + 1).count() == k
+
+
+def test_report_totals_keep_one_state_per_report(spark):
+    """Copies with nulls are told apart from other records on any day, within one state row a report."""
+    root = work_folder(spark, "stream-test")
+    kinds = [("R", None, None, None), ("R", 3, "2.500", "s1"), ("S", None, None, None), (None, 9, "9.000", "s1")]
+    for day in (D1, D2):
+        rows = [parse_row(report, parse, dps, day, server=server) for report, parse, dps, server in kinds]
+        lake.land_partition(parses_df(spark, rows + rows).repartition(3), f"{root}/source", day)
+        streams.run_report_totals(spark, f"{root}/source", f"{root}/sink", f"{root}/checkpoint")
+    found = sorted(map(tuple, streams.read_report_totals(spark, f"{root}/sink").collect()))
+    assert found == [("R", 2, Decimal("2.5"), 3, D2), ("S", 1, None, None, D2)]
+    assert spark.read.format("statestore").load(f"{root}/checkpoint").count() == 2
